@@ -43,3 +43,9 @@ def money_sum(col: str | Column) -> Column:
 def mean_order(revenue: Column, amount: str = "amount") -> Column:
     """Revenue over the sales that have an amount, as double."""
     return F.try_divide(revenue.cast("double"), F.count(amount).cast("double"))
+
+
+def round_half_up(col: str | Column, places: int = 2) -> Column:
+    """Round a double half up on its decimal value (10.335 gives 10.34), as a double."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.round(c.cast("decimal(38,10)"), places).cast("double")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import sales
+from marketlens.operators import churn, customers, rfm, sales
 from marketlens.sources.tables import Tables
 
 
@@ -61,3 +61,111 @@ def monthly_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return sales.cohort_periods(t.customers, t.purchases)
+
+
+def customer_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return customers.customer_lifecycle(t.customers, t.purchases)
+
+
+def customer_support_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return customers.support_profile(t.customers, t.support_tickets)
+
+
+def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return customers.customer_features(t.customers, t.purchases, t.support_tickets)
+
+
+def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return customers.latest_scores(t.customers, t.score_snapshots)
+
+
+def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return customers.customer_profile(t.customers, t.purchases, t.score_snapshots)
+
+
+def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return customers.customer_overview(t.customers, t.purchases)
+
+
+def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return customers.segment_profile(t.customers, t.purchases)
+
+
+def age_group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return customers.age_group_profile(t.customers, t.purchases)
+
+
+def churn_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.churn_by_dimension(Tables(spark, data_dir).customers)
+
+
+def churn_driver_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return churn.churn_driver_comparison(t.customers, t.purchases)
+
+
+def support_churn_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return churn.support_churn_impact(t.customers, t.support_tickets)
+
+
+def preferred_payment_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return churn.preferred_payment_churn(t.purchases, t.customers)
+
+
+def chi_square_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.chi_square_test(Tables(spark, data_dir).customers)
+
+
+def t_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return churn.t_test(t.customers, t.purchases)
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return churn.correlation_matrix(t.customers, t.purchases)
+
+
+def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return churn.target_correlations(t.customers, t.purchases)
+
+
+def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return rfm.top_customers(t.customers, t.purchases)
+
+
+def pareto_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return rfm.pareto_curve(t.customers, t.purchases)
+
+
+def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.rfm_metrics(Tables(spark, data_dir).purchases)
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.rfm_scores(Tables(spark, data_dir).purchases)
+
+
+def value_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.value_tiers(Tables(spark, data_dir).purchases)
+
+
+def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.revenue_concentration(Tables(spark, data_dir).purchases)
+
+
+def spend_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.spend_quantiles_approx(Tables(spark, data_dir).purchases)
