@@ -60,7 +60,8 @@ def with_position(df: DataFrame, order: Sequence[Column | str], by: Sequence[str
 
 
 def quantiles_long(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                   buckets: int | None = None, accuracy: int = 10000) -> DataFrame:
+                   buckets: int | None = None, accuracy: int = 10000,
+                   few_groups: bool = False) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per ``by`` group.
 
     Returns one row per group and probability: ``by..., p, q`` (double). Nulls are ignored;
@@ -71,6 +72,8 @@ def quantiles_long(df: DataFrame, value: str, probs: Sequence[float], by: Sequen
     sketch), then collapsed to distinct values with counts. Only the buckets holding a
     wanted position are ordered, and only over their distinct values, so a hot value or a
     huge group never lands whole in one task, and every step is deterministic.
+    ``few_groups`` declares that the groups are a short list fixed by the caller (such as
+    profiled column names); their cut points are then broadcast instead of shuffled.
     """
     k = _buckets(df, buckets) * 4
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
@@ -78,7 +81,7 @@ def quantiles_long(df: DataFrame, value: str, probs: Sequence[float], by: Sequen
     grp = list(by)
     if grp:
         bounds = vals.groupBy(*grp).agg(F.percentile_approx("_v", cuts, accuracy).alias("_b"))
-        tagged = vals.join(bounds, grp, "inner")
+        tagged = vals.join(F.broadcast(bounds) if few_groups else bounds, grp, "inner")
         edge = F.col("_b")
     else:
         vals = vals.withColumn("_g", F.lit(0))
@@ -116,9 +119,9 @@ def quantiles_long(df: DataFrame, value: str, probs: Sequence[float], by: Sequen
 
 
 def quantiles_wide(df: DataFrame, value: str, named: dict[str, float], by: Sequence[str] = (),
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int | None = None, few_groups: bool = False) -> DataFrame:
     """Exact quantiles as one row per group with a column per name in ``named``."""
-    long = quantiles_long(df, value, sorted(set(named.values())), by, buckets)
+    long = quantiles_long(df, value, sorted(set(named.values())), by, buckets, few_groups=few_groups)
     aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col("q"))).alias(name)
             for name, p in named.items()]
     return long.groupBy(*by).agg(*aggs)

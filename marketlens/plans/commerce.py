@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import churn, customers, rfm, sales
+from marketlens.operators import churn, customers, initiatives, products, quality, rfm, sales, scores, trends
 from marketlens.sources.tables import Tables
 
 
@@ -169,3 +169,191 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.spend_quantiles_approx(Tables(spark, data_dir).purchases)
+
+
+def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return products.product_performance(t.products, t.purchases)
+
+
+def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return products.top_products(t.products, t.purchases)
+
+
+def demand_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return products.demand_scores(t.products, t.purchases)
+
+
+def underperforming_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return products.underperforming_products(t.products, t.purchases)
+
+
+def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return products.category_sales(t.products, t.purchases)
+
+
+def category_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return products.category_product_stats(t.products, t.purchases)
+
+
+def price_band_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return products.price_band_performance(t.products, t.purchases)
+
+
+def price_tier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return products.price_tier_performance(t.products, t.purchases)
+
+
+def price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return products.price_correlations(t.products, t.purchases)
+
+
+def product_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return products.product_classes(t.products, t.purchases)
+
+
+def inventory_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return products.inventory_actions(t.products, t.purchases)
+
+
+def price_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return products.price_scenarios(t.products, t.purchases)
+
+
+def product_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_demand_features(Tables(spark, data_dir).purchases)
+
+
+def top_product_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return products.top_product_daily_demand(t.products, t.purchases)
+
+
+def campaign_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return products.campaign_impact(t.marketing_campaigns, t.purchases)
+
+
+def group_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return products.group_leaders(t.customers, t.products, t.purchases)
+
+
+def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.data_quality_profile({name: getattr(t, name) for name in quality.PROFILED_TABLES})
+
+
+def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.key_coverage(t.purchases, t.customers, t.products)
+
+
+def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.outlier_report(Tables(spark, data_dir).purchases)
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.describe_numeric(t.purchases, t.customers)
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.value_counts(t.customers, t.products)
+
+
+def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.histogram(t.purchases, t.customers)
+
+
+def churn_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return scores.churn_risk_summary(t.score_snapshots, t.customers, t.purchases)
+
+
+def clv_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return scores.clv_segments(t.score_snapshots, t.customers, t.purchases)
+
+
+def risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return scores.risk_score(t.score_snapshots, t.customers, t.purchases, t.support_tickets)
+
+
+def risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return scores.risk_segments(t.score_snapshots, t.customers, t.purchases)
+
+
+def high_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return scores.high_value_at_risk(t.score_snapshots, t.customers, t.purchases)
+
+
+def business_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    forecast = trends.growth_forecast(t.purchases)
+    return scores.business_impact(t.score_snapshots, t.customers, t.purchases, forecast)
+
+
+def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scores.inactive_customers(Tables(spark, data_dir).purchases)
+
+
+def retention_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scores.retention_tiers(Tables(spark, data_dir).score_snapshots)
+
+
+def retention_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scores.retention_scenarios(Tables(spark, data_dir).score_snapshots)
+
+
+def marketing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scores.marketing_segments(Tables(spark, data_dir).score_snapshots)
+
+
+def campaign_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scores.campaign_plan(scores.marketing_segments(Tables(spark, data_dir).score_snapshots))
+
+
+def initiative_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return initiatives.initiative_scores(Tables(spark, data_dir).initiatives)
+
+
+def allocate_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    return initiatives.allocate_budget(Tables(spark, data_dir).initiatives)
+
+
+def action_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return initiatives.action_priorities(Tables(spark, data_dir).initiatives)
+
+
+def portfolio_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    return initiatives.portfolio_roi(Tables(spark, data_dir).initiatives)
+
+
+def growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.growth_forecast(Tables(spark, data_dir).purchases)
+
+
+def acquisition_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.acquisition_forecast(Tables(spark, data_dir).customers)
+
+
+def formatted_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return trends.formatted_kpis(t.purchases, t.customers, t.products)
