@@ -174,32 +174,32 @@ FROM p JOIN customers c USING (customer_id) WHERE c.is_churned IS NOT NULL GROUP
 def chi_square(df: DataFrame, variable: str, label: str = "is_churned") -> DataFrame:
     """Pearson chi-square test of independence of two columns, with Yates' correction at one dof.
 
-    The contingency table is aggregated, then gathered into one row of margins and cell
-    counts, whose size is bounded by the number of distinct values; cells never seen count 0.
+    The contingency table is aggregated, then gathered into one row whose size is bounded by
+    the number of distinct value pairs; cells never seen count 0.
     """
     d = df.where(F.col(variable).isNotNull() & F.col(label).isNotNull()).select(
         F.col(variable).cast("string").alias("a"), F.col(label).cast("string").alias("b"))
-    cells = d.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
-    rows = cells.groupBy("a").agg(F.sum("n").alias("t"))
-    cols = cells.groupBy("b").agg(F.sum("n").alias("t"))
-    one = cells.agg(F.map_from_entries(F.collect_list(F.struct(F.struct("a", "b"), "n"))).alias("obs"),
-                    F.sum("n").cast("double").alias("total"))
-    margins_r = rows.agg(F.collect_list(F.struct("a", "t")).alias("r"))
-    margins_c = cols.agg(F.collect_list(F.struct("b", "t")).alias("c"))
-    r_arr = margins_r.select("r").scalar()
-    c_arr = margins_c.select("c").scalar()
-    dof = (F.size(r_arr) - 1) * (F.size(c_arr) - 1)
+    cells = d.groupBy("a", "b").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    one = cells.agg(F.collect_list(F.struct("a", "b", "n")).alias("cells"))
+    rows = F.array_sort(F.array_distinct(F.transform("cells", lambda c: c["a"])))
+    cols = F.array_sort(F.array_distinct(F.transform("cells", lambda c: c["b"])))
+
+    def total(pred):
+        return F.aggregate(F.filter("cells", pred), F.lit(0.0), lambda acc, c: acc + c["n"])
+
+    n = total(lambda c: F.lit(True))
+    dof = (F.size(rows) - 1) * (F.size(cols) - 1)
 
     def term(r, c):
-        e = r["t"] * c["t"] / F.col("total")
-        o = F.coalesce(F.element_at(F.col("obs"), F.struct(r["a"].alias("a"), c["b"].alias("b"))), F.lit(0))
-        diff = F.abs(o - e)
+        e = total(lambda x: x["a"] == r) * total(lambda x: x["b"] == c) / n
+        diff = F.abs(total(lambda x: (x["a"] == r) & (x["b"] == c)) - e)
         diff = F.when(dof == 1, F.greatest(diff - 0.5, F.lit(0.0))).otherwise(diff)
         return diff * diff / e
 
-    terms = F.flatten(F.transform(r_arr, lambda r: F.transform(c_arr, lambda c: term(r, c))))
+    terms = F.flatten(F.transform(rows, lambda r: F.transform(cols, lambda c: term(r, c))))
     stat = F.aggregate(terms, F.lit(0.0), lambda acc, x: acc + x)
-    out = one.select(F.lit(variable).alias("variable"), stat.alias("statistic"), dof.cast("int").alias("dof"))
+    out = one.where(F.size("cells") > 0).select(F.lit(variable).alias("variable"), stat.alias("statistic"),
+                                                 dof.cast("int").alias("dof"))
     out = out.withColumn("p_value", chi2_upper_tail(F.col("statistic"), F.col("dof")))
     return out.withColumn("significant", F.coalesce(F.col("p_value") < 0.05, F.lit(False)))
 

@@ -24,8 +24,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, required: boo
         if required:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
-    return (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(path))
+    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -41,7 +40,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> str:
     """A headed CSV folder without an index column."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    (df.write.mode("errorifexists").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
