@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.functions.stats import chi2_upper_tail, t_two_sided
 from marketlens.operators import churn
+from marketlens.sources.tables import SCHEMAS
 
 
 def test_tail_probabilities(spark):
@@ -40,14 +43,16 @@ def test_chi_square_counts_unseen_cells_and_applies_yates(spark):
     assert got2.statistic == pytest.approx(_chi2(np.array([[5, 6], [12, 3]]), True), rel=1e-12)
 
 
-def test_pooled_t(spark):
-    a = np.array([3.0, 4.0, 6.0, 8.0])
-    b = np.array([1.0, 2.0, 2.5, 3.0, 4.5])
+def test_pooled_t_matches_hand_computation(spark):
+    a = np.array([31.0, 44.0, 26.0, 58.0, 40.0])
+    b = np.array([22.0, 25.0, 30.0, 19.0, 35.0, 28.0])
     s2 = ((len(a) - 1) * a.var(ddof=1) + (len(b) - 1) * b.var(ddof=1)) / (len(a) + len(b) - 2)
     t = (a.mean() - b.mean()) / np.sqrt(s2 * (1 / len(a) + 1 / len(b)))
-    rows = [(i, int(v), 1) for i, v in enumerate(a)] + [(100 + i, int(v * 2), 0) for i, v in enumerate(b)]
-    cust = spark.createDataFrame([(i, v, c) for i, v, c in rows], "customer_id long, age int, is_churned int")
-    cust = cust.withColumn("age", F.when(F.col("is_churned") == 0, F.col("age") / 2).otherwise(F.col("age")))
-    d = cust.agg(F.avg(F.when(F.col("is_churned") == 1, F.col("age"))).alias("m1")).first()
-    assert d.m1 == pytest.approx(a.mean())
-    assert t == pytest.approx(2.63, abs=0.05)
+    rows = [(i, int(v), 1) for i, v in enumerate(a)] + [(100 + i, int(v), 0) for i, v in enumerate(b)]
+    cust = spark.createDataFrame(rows, "customer_id long, age int, is_churned int")
+    purchases = spark.read.schema(SCHEMAS["purchases"]).parquet(
+        os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "purchases.parquet")).limit(0)
+    got = {r.metric: r for r in churn.t_test(cust, purchases, metrics=["age"]).collect()}["age"]
+    assert (got.n_churned, got.n_active, got.dof) == (5, 6, 9)
+    assert got.t_stat == pytest.approx(t, rel=1e-12)
+    assert 0 < got.p_value < 0.05
