@@ -135,14 +135,14 @@ def _r2(x: str) -> str:
     return f"coalesce(round(({x})::DECIMAL(38,10), 2)::DOUBLE, 0)"
 
 
-CUSTOMER_FEATURES_SQL = f"""WITH {SALES_SQL}, {SUPPORT_SQL},
+FEATURES_SQL = f"""{SALES_SQL}, {SUPPORT_SQL},
   f AS (SELECT customer_id, sum(amount)::DOUBLE AS amount_sum, avg(amount::DOUBLE) AS amount_mean,
       stddev_samp(amount::DOUBLE) AS amount_std, count(*) AS order_count, sum(quantity) AS quantity_sum,
       avg(quantity) AS quantity_mean, avg(discount::DOUBLE) AS discount_mean,
       CAST(date_sub('day', min(transaction_date), max(transaction_date)) AS INT) AS days_active,
       CAST(date_sub('day', max(transaction_date), (SELECT max(transaction_date) FROM purchases)) AS INT) AS days_since_last
-    FROM sales WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1)
-SELECT c.customer_id, c.age, c.gender, c.customer_segment, c.is_churned,
+    FROM sales WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1),
+  cf AS (SELECT c.customer_id, c.age, c.gender, c.customer_segment, c.is_churned,
   {_r2('f.amount_sum')} AS amount_sum, {_r2('f.amount_mean')} AS amount_mean, {_r2('f.amount_std')} AS amount_std,
   coalesce(f.order_count, 0) AS order_count, CAST(coalesce(f.quantity_sum, 0) AS BIGINT) AS quantity_sum,
   {_r2('f.quantity_mean')} AS quantity_mean, {_r2('f.discount_mean')} AS discount_mean,
@@ -150,7 +150,9 @@ SELECT c.customer_id, c.age, c.gender, c.customer_segment, c.is_churned,
   {_r2('f.order_count / (f.days_active + 1)')} AS frequency,
   sp.ticket_count, {_r2('sp.avg_resolution_hours')} AS avg_resolution_hours, sp.high_priority_tickets,
   f.order_count IS NOT NULL AS has_purchases
-FROM customers c LEFT JOIN f USING (customer_id) LEFT JOIN sp USING (customer_id)"""
+FROM customers c LEFT JOIN f USING (customer_id) LEFT JOIN sp USING (customer_id))"""
+
+CUSTOMER_FEATURES_SQL = f"WITH {FEATURES_SQL} SELECT * FROM cf"
 
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:

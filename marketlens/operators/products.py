@@ -501,3 +501,15 @@ def group_leaders(customers: DataFrame, products: DataFrame, purchases: DataFram
     allq = seg.unionByName(rev).unionByName(price).where(F.col("value").isNotNull() & F.col("leader").isNotNull())
     best = F.min_by(F.struct("leader", "value"), F.struct(-F.col("value"), F.col("leader")))
     return allq.groupBy("question").agg(best.alias("b")).select("question", "b.leader", "b.value")
+
+
+GROUP_LEADERS_SQL = f"""WITH {SALES_SQL},
+  seg AS (SELECT customer_segment AS leader, avg(is_churned::DOUBLE) AS value FROM customers
+    WHERE customer_segment IS NOT NULL GROUP BY 1),
+  cat AS (SELECT p.category, CAST(sum(s.amount) AS DECIMAL(18,2))::DOUBLE AS rev, avg(p.price::DOUBLE) AS price
+    FROM sales s JOIN products p USING (product_id) WHERE p.category IS NOT NULL GROUP BY 1),
+  q AS (SELECT 'highest_churn_segment' AS question, leader, value FROM seg
+    UNION ALL SELECT 'top_revenue_category', category, rev FROM cat
+    UNION ALL SELECT 'highest_avg_price_category', category, price FROM cat)
+SELECT question, leader, value FROM (SELECT *, row_number() OVER (PARTITION BY question ORDER BY value DESC, leader) AS rn
+  FROM q WHERE value IS NOT NULL AND leader IS NOT NULL) WHERE rn = 1"""

@@ -58,17 +58,18 @@ SELECT CAST(h AS INT) AS step, CAST(last_month + to_months(CAST(h AS INT)) AS DA
   CAST(trunc(base * pow(1 + g, h)) AS BIGINT) AS forecast, g AS growth_rate
 FROM k, range(1, 4) t(h) WHERE last_month IS NOT NULL"""
 
-GROWTH_FORECAST_SQL = """WITH s AS (SELECT *, coalesce(total_amount, CAST(round(unit_price * quantity * (1 - coalesce(discount, 0)), 2) AS DECIMAL(18,2))) AS amount
+GROWTH_SQL = """gs AS (SELECT *, coalesce(total_amount, CAST(round(unit_price * quantity * (1 - coalesce(discount, 0)), 2) AS DECIMAL(18,2))) AS amount
     FROM (SELECT DISTINCT * FROM purchases)),
-  d AS (SELECT CAST(transaction_date AS DATE) AS sale_date, CAST(sum(amount) AS DECIMAL(18,2))::DOUBLE AS rev
-    FROM s WHERE transaction_date IS NOT NULL GROUP BY 1 ORDER BY 1 DESC LIMIT 30),
-  r AS (SELECT *, row_number() OVER (ORDER BY sale_date) AS a, row_number() OVER (ORDER BY sale_date DESC) AS b FROM d),
-  k AS (SELECT count(*) AS n, avg(rev) FILTER (WHERE a <= 7) AS first7, avg(rev) FILTER (WHERE b <= 7) AS last7,
-      avg(rev) AS mean30, max(sale_date) AS last_day FROM r),
-  g AS (SELECT *, CASE WHEN n >= 7 AND first7 > 0 THEN last7 / first7 - 1 ELSE 0 END AS gr FROM k),
-  f AS (SELECT CAST(h AS INT) AS step, CAST(last_day + CAST(h AS INT) AS DATE) AS forecast_date, last7 * pow(1 + gr, h) AS forecast,
-      gr AS growth_rate, last7 AS mean_last_7, mean30 AS mean_last_30 FROM g, range(1, 8) t(h))
-SELECT *, sum(forecast) OVER () AS forecast_total FROM f"""
+  gd AS (SELECT CAST(transaction_date AS DATE) AS sale_date, CAST(sum(amount) AS DECIMAL(18,2))::DOUBLE AS rev
+    FROM gs WHERE transaction_date IS NOT NULL GROUP BY 1 ORDER BY 1 DESC LIMIT 30),
+  gr_ AS (SELECT *, row_number() OVER (ORDER BY sale_date) AS a, row_number() OVER (ORDER BY sale_date DESC) AS b FROM gd),
+  gk AS (SELECT count(*) AS n, avg(rev) FILTER (WHERE a <= 7) AS first7, avg(rev) FILTER (WHERE b <= 7) AS last7,
+      avg(rev) AS mean30, max(sale_date) AS last_day FROM gr_),
+  gg AS (SELECT *, CASE WHEN n >= 7 AND first7 > 0 THEN last7 / first7 - 1 ELSE 0 END AS gr FROM gk),
+  gf AS (SELECT CAST(h AS INT) AS step, CAST(last_day + CAST(h AS INT) AS DATE) AS forecast_date, last7 * pow(1 + gr, h) AS forecast,
+      gr AS growth_rate, last7 AS mean_last_7, mean30 AS mean_last_30 FROM gg, range(1, 8) t(h))"""
+
+GROWTH_FORECAST_SQL = f"WITH {GROWTH_SQL} SELECT *, sum(forecast) OVER () AS forecast_total FROM gf"
 
 
 def _currency(col) -> F.Column:
@@ -85,3 +86,15 @@ def formatted_kpis(purchases: DataFrame, customers: DataFrame, products: DataFra
         _currency(F.col("revenue")).alias("revenue_text"), _currency(F.col("avg_order")).alias("avg_order_text"),
         F.format_number(F.col("orders"), 0).alias("orders_text"), F.format_number(F.col("buyers"), 0).alias("buyers_text"),
         F.when(churn.isNotNull(), F.concat(F.format_number(pct, 1), F.lit("%"))).alias("churn_text"))
+
+
+FORMATTED_KPIS_SQL = """WITH s AS (SELECT *, coalesce(total_amount, CAST(round(unit_price * quantity * (1 - coalesce(discount, 0)), 2) AS DECIMAL(18,2))) AS amount
+    FROM (SELECT DISTINCT * FROM purchases)),
+  k AS (SELECT CAST(sum(amount) AS DECIMAL(18,2)) AS revenue, CAST(sum(amount) AS DECIMAL(18,2))::DOUBLE / nullif(count(amount), 0) AS avg_order,
+      count(*) AS orders, count(DISTINCT customer_id) AS buyers FROM s),
+  c AS (SELECT 100.0 * count(*) FILTER (WHERE is_churned = 1) / nullif(count(*) FILTER (WHERE is_churned IN (0, 1)), 0) AS churn_pct FROM customers)
+SELECT '$' || format('{:,.2f}', round(revenue, 2)::DOUBLE) AS revenue_text,
+  '$' || format('{:,.2f}', round(avg_order::DECIMAL(38,10), 2)::DOUBLE) AS avg_order_text,
+  format('{:,}', orders) AS orders_text, format('{:,}', buyers) AS buyers_text,
+  format('{:,.1f}', round(churn_pct::DECIMAL(38,10), 1)::DOUBLE) || '%' AS churn_text
+FROM k, c"""

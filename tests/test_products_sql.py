@@ -53,3 +53,18 @@ CASES = [
 def test_matches_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_same(job(spark, folder), sql, folder)
+
+
+MORE = [
+    (commerce.group_leaders, products.GROUP_LEADERS_SQL),
+    (commerce.risk_score, scores.RISK_SCORE_SQL),
+    (commerce.business_impact, scores.BUSINESS_IMPACT_SQL),
+    (commerce.formatted_kpis, trends.FORMATTED_KPIS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_match_sql(spark, job, sql, scale):
+    folder = data_dir(scale)
+    assert_same(job(spark, folder), sql, folder)
