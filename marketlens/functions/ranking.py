@@ -18,6 +18,19 @@ from pyspark.sql import functions as F
 _BUCKET = "_range_bucket"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where one intermediate table feeds several passes (percentile checks, cut points,
+    the final join): the upstream plan runs once, and a lost executor does not force it to
+    run again.
+    """
+    from marketlens.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _buckets(df: DataFrame, buckets: int | None) -> int:
     if buckets:
         return buckets
@@ -59,9 +72,12 @@ def with_position(df: DataFrame, order: Sequence[Column | str], by: Sequence[str
     return out.drop(_BUCKET, "_offset", *[f"_off_{name}" for name in running])
 
 
+EXACT_LIMIT = 1_000_000
+
+
 def quantiles_long(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
                    buckets: int | None = None, accuracy: int = 10000,
-                   few_groups: bool = False) -> DataFrame:
+                   few_groups: bool = False, exact_limit: int | None = EXACT_LIMIT) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per ``by`` group.
 
     Returns one row per group and probability: ``by..., p, q`` (double). Nulls are ignored;
@@ -74,9 +90,21 @@ def quantiles_long(df: DataFrame, value: str, probs: Sequence[float], by: Sequen
     huge group never lands whole in one task, and every step is deterministic.
     ``few_groups`` declares that the groups are a short list fixed by the caller (such as
     profiled column names); their cut points are then broadcast instead of shuffled.
+
+    When a bounded check finds at most ``exact_limit`` distinct (group, value) pairs, they
+    fit one percentile buffer, and Spark's exact ``percentile`` weighted by counts is used
+    on the distinct values instead.
     """
     k = _buckets(df, buckets) * 4
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    if exact_limit:
+        distinct = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+        if distinct.limit(exact_limit + 1).count() <= exact_limit:
+            plist = [float(p) for p in probs]
+            q = distinct.groupBy(*by).agg(
+                F.percentile("_v", F.array(*[F.lit(p) for p in plist]), F.col("_c")).alias("_q"))
+            out = q.select(*by, F.posexplode("_q").alias("_i", "q"))
+            return out.select(*by, F.element_at(F.array(*[F.lit(p) for p in plist]), F.col("_i") + 1).alias("p"), "q")
     cuts = F.array(*[F.lit(i / k) for i in range(1, k)])
     grp = list(by)
     if grp:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.amounts import MONEY, distinct_sales
 from marketlens.functions.binning import edges_below, label_table, right_closed
-from marketlens.functions.ranking import quantile_scalar
+from marketlens.functions.ranking import materialize, quantile_scalar
 from marketlens.functions.stats import pearson
 from marketlens.operators.sales import SALES_SQL
 
@@ -134,9 +134,9 @@ FROM r WHERE rank <= 20"""
 def underperforming_products(products: DataFrame, purchases: DataFrame, q: float = 0.25,
                              max_orders: int = 5) -> DataFrame:
     """Sold products with revenue below the q-quantile and fewer than ``max_orders`` orders."""
-    sold = _sold(products, purchases).select(
+    sold = materialize(_sold(products, purchases).select(
         "product_id", "product_name", "category", "price",
-        F.col("revenue").cast(MONEY).alias("revenue"), F.col("lines").alias("orders"))
+        F.col("revenue").cast(MONEY).alias("revenue"), F.col("lines").alias("orders")))
     t = quantile_scalar(sold, "revenue", {"t": q})
     return sold.where((F.col("revenue").cast("double") < t["t"]) & (F.col("orders") < max_orders))
 
@@ -238,9 +238,9 @@ PRICE_TIERS = ["Low", "Medium", "High", "Premium"]
 
 def price_tier_performance(products: DataFrame, purchases: DataFrame) -> DataFrame:
     """Sold products in price quartile tiers, or one tier 'All' when the edges coincide."""
-    sold = _sold(products, purchases).where(F.col("price").isNotNull()).select(
+    sold = materialize(_sold(products, purchases).where(F.col("price").isNotNull()).select(
         "product_id", "price", F.col("revenue").cast(MONEY).alias("revenue"),
-        F.coalesce("units", F.lit(0)).cast("long").alias("units"), F.col("lines").alias("orders"))
+        F.coalesce("units", F.lit(0)).cast("long").alias("units"), F.col("lines").alias("orders")))
     q = quantile_scalar(sold, "price", {"e0": 0.0, "e25": 0.25, "e50": 0.5, "e75": 0.75, "e100": 1.0})
     edges = [q["e0"], q["e25"], q["e50"], q["e75"], q["e100"]]
     distinct = F.size(F.array_distinct(F.array(*edges)))
@@ -307,7 +307,7 @@ STRATEGIES = {
 
 def product_classes(products: DataFrame, purchases: DataFrame) -> DataFrame:
     """Star, Cash Cow, High Margin, Low Performer or Standard for each sold product, first match wins."""
-    perf = product_performance(products, purchases).where(F.col("orders") > 0)
+    perf = materialize(product_performance(products, purchases).where(F.col("orders") > 0))
     qu = quantile_scalar(perf, "units", {"v80": 0.8, "v20": 0.2})
     qm = quantile_scalar(perf, "margin", {"m80": 0.8})
     u = F.col("units").cast("double")
@@ -338,8 +338,8 @@ def inventory_actions(products: DataFrame, purchases: DataFrame) -> DataFrame:
     """Stock action per catalog product from units sold against the 80th and 20th percentiles."""
     s = distinct_sales(purchases)
     dem = s.groupBy("product_id").agg(F.sum("quantity").alias("d"))
-    allp = products.select("product_id").join(dem, "product_id", "left").select(
-        "product_id", F.coalesce("d", F.lit(0)).cast("long").alias("demand"))
+    allp = materialize(products.select("product_id").join(dem, "product_id", "left").select(
+        "product_id", F.coalesce("d", F.lit(0)).cast("long").alias("demand")))
     q = quantile_scalar(allp, "demand", {"d80": 0.8, "d20": 0.2})
     d = F.col("demand").cast("double")
     action = (F.when(d >= q["d80"], F.lit("Increase inventory by 25-40%"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.amounts import distinct_sales
-from marketlens.functions.ranking import quantiles_wide, with_position
+from marketlens.functions.ranking import materialize, quantiles_wide, with_position
 from marketlens.sources.tables import SCHEMAS
 
 
@@ -96,7 +96,7 @@ OUTLIER_COLUMNS = ["total_amount", "quantity", "unit_price"]
 
 def outlier_report(purchases: DataFrame, columns: Sequence[str] = tuple(OUTLIER_COLUMNS), k: float = 1.5) -> DataFrame:
     """Values strictly outside the k x IQR fences per column, with their share and range."""
-    long = _long(distinct_sales(purchases), columns).where(F.col("v").isNotNull())
+    long = materialize(_long(distinct_sales(purchases), columns).where(F.col("v").isNotNull()))
     q = quantiles_wide(long, "v", {"q1": 0.25, "q3": 0.75}, by=["column_name"], few_groups=True)
     fences = q.select("column_name", (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("lower_fence"),
                       (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("upper_fence"))
@@ -130,6 +130,7 @@ def describe_numeric(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Count, mean, sample std, min, quartiles, max and coefficient of variation per numeric column."""
     long = _long(purchases.dropDuplicates(), DESCRIBED["purchases"], "purchases").unionByName(
         _long(customers, DESCRIBED["customers"], "customers")).where(F.col("v").isNotNull())
+    long = materialize(long)
     by = ["table_name", "column_name"]
     q = quantiles_wide(long, "v", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, by=by, few_groups=True)
     stats = long.groupBy(*by).agg(F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.amounts import MONEY
 from marketlens.functions.binning import edges_below
 from marketlens.functions.calendar import days_elapsed
-from marketlens.functions.ranking import quantile_scalar, with_position
+from marketlens.functions.ranking import materialize, quantile_scalar, with_position
 from marketlens.operators.customers import LIFECYCLE_SQL, known_sales, latest_sale, with_lifecycle
 from marketlens.operators.sales import SALES_SQL
 
@@ -92,7 +92,7 @@ def _quintile(x: Column, q: Column) -> Column:
 
 def rfm_scores(purchases: DataFrame) -> DataFrame:
     """Quintile scores 1-5 for recency (recent scores 5), frequency rank and spend, and their code."""
-    m = rfm_metrics(purchases)
+    m = materialize(rfm_metrics(purchases))
     q_rec = quantile_scalar(m, "recency_days", QUINTILES)
     q_mon = quantile_scalar(m, "monetary", QUINTILES)
     n = m.select(F.count(F.lit(1)).cast("double")).scalar()
@@ -130,7 +130,7 @@ TIERS = ["Bronze", "Silver", "Gold", "Platinum"]
 
 def value_tiers(purchases: DataFrame) -> DataFrame:
     """Buyers per spend quartile tier, or one Standard tier when quartile edges coincide."""
-    m = rfm_metrics(purchases).where(F.col("monetary").isNotNull())
+    m = materialize(rfm_metrics(purchases).where(F.col("monetary").isNotNull()))
     q = quantile_scalar(m, "monetary", {"e0": 0.0, "e25": 0.25, "e50": 0.5, "e75": 0.75, "e100": 1.0})
     edges = [q["e0"], q["e25"], q["e50"], q["e75"], q["e100"]]
     distinct = F.size(F.array_distinct(F.array(*edges)))
@@ -158,7 +158,7 @@ SELECT tier, count(*) AS buyers, min(monetary) AS min_spend, max(monetary) AS ma
 
 def revenue_concentration(purchases: DataFrame) -> DataFrame:
     """Buyers at or above the 80th spend percentile and at or below the 20th, with revenue shares."""
-    m = rfm_metrics(purchases).where(F.col("monetary").isNotNull())
+    m = materialize(rfm_metrics(purchases).where(F.col("monetary").isNotNull()))
     q = quantile_scalar(m, "monetary", {"p80": 0.8, "p20": 0.2})
     x = F.col("monetary").cast("double")
     k = m.agg(
