@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from oracle import assert_same, data_dir
+from oracle import assert_same, data_dir, duck_rows
 
 from marketlens.operators import churn, customers, rfm
 from marketlens.plans import commerce
@@ -37,3 +37,20 @@ CASES = [
 def test_matches_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_same(job(spark, folder), sql, folder)
+
+
+def test_approximate_spend_percentiles_stay_within_rank_error(spark):
+    folder = data_dir("sf0.01")
+    _, rows = duck_rows(f"WITH {rfm.RFM_SQL} SELECT monetary::DOUBLE FROM rfm WHERE monetary IS NOT NULL", folder)
+    spends = sorted(r[0] for r in rows)
+    n = len(spends)
+    got = commerce.spend_quantiles_approx(spark, folder).orderBy("p").collect()
+    assert [r.p for r in got] == list(range(1, 100))
+    assert [float(r.spend) for r in got] == sorted(float(r.spend) for r in got)
+    for r in got:
+        v = float(r.spend)
+        assert v in spends
+        lo = sum(1 for s in spends if s < v)
+        hi = sum(1 for s in spends if s <= v)
+        target = r.p / 100 * n
+        assert lo - 0.001 * n - 1 <= target <= hi + 0.001 * n + 1
