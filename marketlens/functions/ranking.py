@@ -51,6 +51,9 @@ def with_position(df: DataFrame, order: Sequence[Column | str], by: Sequence[str
     """
     running = running or {}
     order_cols = _key_names(order)
+    # Range partitioning samples its input before the shuffle; reading a written copy keeps
+    # that extra pass from recomputing the plan above.
+    df = materialize(df)
     ranged = df.repartitionByRange(_buckets(df, buckets), *[F.col(b) for b in by], *order_cols)
     ranged = ranged.withColumn(_BUCKET, F.spark_partition_id())
 
