@@ -216,7 +216,8 @@ def payment_method_mix(purchases: DataFrame) -> DataFrame:
     per = s.groupBy("payment_method").agg(
         rev.alias("revenue"), mean_order(rev).alias("avg_order"),
         F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_id").alias("buyers"))
-    total = s.agg(F.sum("amount").cast("double")).scalar()
+    # One row per method: the share needs no second pass over the sales.
+    total = F.sum(F.col("revenue").cast("double")).over(Window.partitionBy())
     return per.withColumn("revenue_pct", F.try_divide(100 * F.col("revenue").cast("double"), total))
 
 
