@@ -27,9 +27,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, required: boo
     return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """One JSON object per line, read with a declared schema."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType, limit: int | None = None,
+                    order_by: str | None = None) -> DataFrame:
+    """One JSON object per line, read with a declared schema.
+
+    ``limit`` keeps the first rows by ``order_by`` (required with a limit, so the sample is
+    the same on every run), as when only a leading sample of a corpus is analysed.
+    """
+    df = spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    if limit is None:
+        return df
+    if order_by is None:
+        raise ValueError("a limited read needs an ordering column")
+    return df.orderBy(F.col(order_by)).limit(limit)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

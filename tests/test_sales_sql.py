@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
-from oracle import assert_same, data_dir
+from oracle import assert_same, data_dir, duck_rows
+
+from pyspark.sql import functions as F
 
 from marketlens.operators import sales
 from marketlens.plans import commerce
@@ -30,3 +32,17 @@ CASES = [
 def test_matches_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_same(job(spark, folder), sql, folder)
+
+
+def test_monthly_revenue_adds_up_to_dated_sales(spark):
+    folder = data_dir("odd")
+    monthly = commerce.monthly_sales(spark, folder).agg(F.sum("revenue")).first()[0]
+    kpis = commerce.sales_kpis(spark, folder).first().revenue
+    _, undated = duck_rows(f"WITH {sales.SALES_SQL} SELECT coalesce(sum(amount), 0) FROM sales WHERE transaction_date IS NULL", folder)
+    assert monthly == kpis - undated[0][0]
+
+
+def test_calendar_grains_share_one_total(spark):
+    totals = {r.grain: r.total for r in commerce.calendar_profile(spark, data_dir("odd")).groupBy("grain")
+              .agg(F.sum("revenue").alias("total")).collect()}
+    assert len(set(totals.values())) == 1 and set(totals) == {"weekday", "hour", "month", "quarter"}
