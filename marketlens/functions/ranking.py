@@ -150,22 +150,24 @@ def quantiles_long(df: DataFrame, value: str, probs: Sequence[float], by: Sequen
 
 
 def quantiles_wide(df: DataFrame, value: str, named: dict[str, float], by: Sequence[str] = (),
-                   buckets: int | None = None, few_groups: bool = False) -> DataFrame:
+                   buckets: int | None = None, few_groups: bool = False,
+                   exact_limit: int | None = EXACT_LIMIT) -> DataFrame:
     """Exact quantiles as one row per group with a column per name in ``named``."""
-    long = quantiles_long(df, value, sorted(set(named.values())), by, buckets, few_groups=few_groups)
+    long = quantiles_long(df, value, sorted(set(named.values())), by, buckets, few_groups=few_groups,
+                          exact_limit=exact_limit)
     aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col("q"))).alias(name)
             for name, p in named.items()]
     return long.groupBy(*by).agg(*aggs)
 
 
 def quantile_scalar(df: DataFrame, value: str, named: dict[str, float],
-                    buckets: int | None = None) -> Column:
+                    buckets: int | None = None, exact_limit: int | None = EXACT_LIMIT) -> Column:
     """Exact quantiles over the whole table as one scalar struct, computed once per query.
 
     Use ``q = quantile_scalar(...)`` and then ``q["p80"]``; every use of ``q`` refers to the
     same subquery, which Spark runs once.
     """
-    wide = quantiles_wide(df, value, named, (), buckets)
+    wide = quantiles_wide(df, value, named, (), buckets, exact_limit=exact_limit)
     empty = df.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(k) for k in named])
     one = wide.unionByName(empty).agg(*[F.max(k).alias(k) for k in named])
     return one.select(F.struct(*named.keys()).alias("q")).scalar()
