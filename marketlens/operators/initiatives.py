@@ -18,7 +18,7 @@ EASE_SCORES = {"Low": 3, "Medium": 2, "High": 1}
 
 
 def _lookup(table: dict, col: str):
-    return F.element_at(F.create_map(*[F.lit(x) for kv in table.items() for x in kv]), F.col(col))
+    return F.try_element_at(F.create_map(*[F.lit(x) for kv in table.items() for x in kv]), F.col(col))
 
 
 def initiative_scores(initiatives: DataFrame, top: int = 3) -> DataFrame:

@@ -317,7 +317,7 @@ def product_classes(products: DataFrame, purchases: DataFrame) -> DataFrame:
            .when(m >= qm["m80"], "High Margin")
            .when(u < qu["v20"], "Low Performers")
            .otherwise("Standard"))
-    strategy = F.element_at(F.create_map(*[F.lit(x) for kv in STRATEGIES.items() for x in kv]), F.col("product_class"))
+    strategy = F.try_element_at(F.create_map(*[F.lit(x) for kv in STRATEGIES.items() for x in kv]), F.col("product_class"))
     out = perf.withColumn("product_class", cls)
     return out.select("product_id", "product_class", F.when(F.col("product_class") != "Standard", strategy).alias("strategy"),
                       "units", "margin", "revenue")
