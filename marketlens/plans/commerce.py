@@ -1,4 +1,9 @@
-"""Shop reports wired to a folder of Parquet tables: one ``name(spark, data_dir)`` per report."""
+"""Shop reports wired to a folder of Parquet tables: one ``name(spark, data_dir)`` per report.
+
+Each function reads the tables its report needs from ``data_dir`` with their declared
+schemas and runs the operator of the same name; the operator's docstring says what the
+report computes.
+"""
 
 from __future__ import annotations
 
