@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_range_bucket"
+_PLACE = "_place"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -48,31 +49,36 @@ def with_position(df: DataFrame, order: Sequence[Column | str], by: Sequence[str
 
     ``order`` must be a total order (end it in a unique column). ``running`` maps an output
     name to a numeric column whose running sum, up to and including the row, is added too.
+
+    Each row's place is fixed once: the range-partitioned, sorted rows get an increasing id
+    and are written to the checkpoint folder. Offsets and positions both come from that
+    copy, so they always speak of the same ranges. ``order`` may mix directions.
     """
     running = running or {}
-    order_cols = _key_names(order)
-    # Range partitioning samples its input before the shuffle; reading a written copy keeps
-    # that extra pass from recomputing the plan above.
-    df = materialize(df)
-    ranged = df.repartitionByRange(_buckets(df, buckets), *[F.col(b) for b in by], *order_cols)
-    ranged = ranged.withColumn(_BUCKET, F.spark_partition_id())
+    keys = [*[F.col(b) for b in by], *_key_names(order)]
+    placed = (df.repartitionByRange(_buckets(df, buckets), *keys).sortWithinPartitions(*keys)
+              .withColumn(_PLACE, F.monotonically_increasing_id()))
+    # The id holds the range number above bit 33. A struct key matches null groups too.
+    bucket = F.shiftright(_PLACE, 33)
+    placed = materialize(placed).withColumn(_BUCKET, F.struct(*by, bucket.alias("_range")))
 
     sums = [F.sum(src).alias(f"_tot_{name}") for name, src in running.items()]
-    counts = ranged.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias("_cnt"), *sums)
-    before = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_cnt"), *sums)
+    before = (Window.partitionBy(*[F.col(f"{_BUCKET}.`{b}`") for b in by]).orderBy(f"{_BUCKET}._range")
+              .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(
-        *by, _BUCKET,
+        _BUCKET,
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
         *[F.coalesce(F.sum(f"_tot_{name}").over(before), F.lit(0)).alias(f"_off_{name}")
           for name in running],
     )
-    inside = Window.partitionBy(*by, _BUCKET).orderBy(*order_cols)
+    inside = Window.partitionBy(_BUCKET).orderBy(_PLACE)
     upto = inside.rowsBetween(Window.unboundedPreceding, 0)
-    out = ranged.join(offsets, [*by, _BUCKET], "inner")
+    out = placed.join(offsets, _BUCKET, "inner")
     out = out.withColumn(pos, (F.col("_offset") + F.row_number().over(inside)).cast("long"))
     for name, src in running.items():
-        out = out.withColumn(name, F.col(f"_off_{name}") + F.sum(src).over(upto))
-    return out.drop(_BUCKET, "_offset", *[f"_off_{name}" for name in running])
+        out = out.withColumn(name, F.col(f"_off_{name}") + F.coalesce(F.sum(src).over(upto), F.lit(0)))
+    return out.drop(_BUCKET, _PLACE, "_offset", *[f"_off_{name}" for name in running])
 
 
 EXACT_LIMIT = 1_000_000

@@ -54,3 +54,17 @@ def test_positions_and_running_sums(skewed):
         assert [r.id for r in rows] == [r.id for r in expect]
         assert [r.position for r in rows] == list(range(1, len(rows) + 1))
         assert [r.run for r in rows] == pytest.approx(list(np.cumsum([r.v for r in expect])))
+
+
+def test_positions_stay_gapless_with_extra_columns(spark):
+    """Columns beyond the sort key must not give offsets and positions different ranges."""
+    df = spark.range(0, 20_000, 1, 16).select(
+        (F.col("id") * 7919 % 20_011).alias("id"), (F.col("id") % 9).alias("freq"),
+        F.when(F.col("id") % 3 > 0, F.lit("g")).alias("g"), F.repeat(F.lit("x"), 50).alias("payload"))
+    out = with_position(df, ["freq", "id"], buckets=8).select("freq", "id", "position", "payload").collect()
+    expect = sorted((r.freq, r.id) for r in df.collect())
+    assert [(r.freq, r.id) for r in sorted(out, key=lambda r: r.position)] == expect
+    assert sorted(r.position for r in out) == list(range(1, 20_001))
+    by_null = with_position(df, ["freq", "id"], by=["g"], buckets=8).groupBy("g").agg(
+        F.count("*").alias("n"), F.count_distinct("position").alias("d"), F.max("position").alias("m")).collect()
+    assert len(by_null) == 2 and all(r.n == r.d == r.m for r in by_null)
