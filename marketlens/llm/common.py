@@ -15,6 +15,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def word_count(text: Column) -> Column:
+    """The number of words in each text; 0 for a null text."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)).cast("long"), F.lit(0))
+
+
 def broadcast_if_small(df: DataFrame, rows: int = 20_000) -> DataFrame:
     """``df``, written once, with a broadcast hint if it has at most ``rows`` rows.
 

@@ -170,7 +170,8 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edits:
     null. A column called ``dropped`` is replaced; other columns pass through.
     """
     gone = repeated_lines(docs, key, text, edits, min_chars).select(F.struct("doc", "dropped").alias("_gone"))
-    out = docs.drop("dropped").join(gone, _document(key, text) == F.col("_gone.doc"), "left")
-    out = out.withColumn("dropped", F.coalesce("_gone.dropped", F.array().cast("array<int>"))).drop("_gone")
+    out = docs.drop("dropped").withColumn("_doc", _document(key, text))
+    out = out.join(gone, F.col("_doc") == F.col("_gone.doc"), "left")
+    out = out.withColumn("dropped", F.coalesce("_gone.dropped", F.array().cast("array<int>"))).drop("_gone", "_doc")
     left = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("dropped", i))
     return out.withColumn(text, F.when(F.size("dropped") > 0, F.array_join(left, "\n")).otherwise(F.col(text)))
