@@ -5,22 +5,26 @@ without losing or repeating output:
 
 * ``stream_document_chunks`` heads and chunks each new upload and appends the chunks to a
   file sink, whose commit log gives exactly-once output. It keeps no state.
-* ``stream_sales_refresh`` keeps daily revenue, orders and mean order current. Exact
-  copies are removed with state bounded by a watermark on the arrival time (copies share
-  it); sale days take no watermark, so late sales still count into their own day. The
-  small daily table is rewritten on every micro-batch.
+* ``stream_sales_refresh`` keeps daily revenue, orders and mean order current, however late a
+  sale arrives. Every micro-batch stores its rows by sale day and works out anew only the days
+  it touched. Nothing is ever overwritten: stored rows count once however often they are
+  stored, and of a day's totals the latest are valid, so a repeated batch changes nothing
+  and readers never find the table missing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.amounts import sale_amount
 from marketlens.operators.text import document_chunks
 from marketlens.sources.tables import SCHEMAS
 
+SALE_DAY = T.StructField("sale_date", T.DateType())
+
 
 def stream_document_chunks(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
                            files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
@@ -33,39 +37,44 @@ def stream_document_chunks(spark: SparkSession, source_dir: str, sink_dir: str,
     return writer.start()
 
 
-def daily_refresh(purchases: DataFrame, copy_horizon: str = "7 days") -> DataFrame:
-    """The streaming aggregate: distinct rows, then revenue, orders and amount count per sale day."""
-    arrived = purchases.withColumn("_arrived", F.col("received_at").cast("timestamp"))
-    distinct = arrived.withWatermark("_arrived", copy_horizon).dropDuplicates(
-        [*SCHEMAS["purchases"].fieldNames(), "_arrived"])
-    dated = distinct.where(F.col("transaction_date").isNotNull()).withColumn("amount", sale_amount())
-    return dated.groupBy(F.to_date("transaction_date").alias("sale_date")).agg(
+def daily_totals(sales: DataFrame) -> DataFrame:
+    """Revenue, orders and the number of known amounts per ``sale_date``; exact copies count once."""
+    return sales.distinct().withColumn("amount", sale_amount()).groupBy("sale_date").agg(
         F.sum("amount").cast("decimal(18,2)").alias("revenue"), F.count(F.lit(1)).alias("orders"),
-        F.count("amount").alias("_n_amount"))
-
-
-def _finish(daily: DataFrame) -> DataFrame:
-    return daily.select("sale_date", "revenue", "orders",
-                        F.try_divide(F.col("revenue").cast("double"), F.col("_n_amount").cast("double")).alias("avg_order"))
+        F.count("amount").alias("amounts"))
 
 
 def stream_sales_refresh(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                          files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Keep the daily sales table in ``table_dir`` current as purchase files arrive in ``source_dir``."""
+    """Keep the daily sales in ``table_dir`` current as purchase files arrive in ``source_dir``.
+
+    Read the result with ``read_daily_table``. Sales without a date are left out.
+    """
     purchases = (spark.readStream.schema(SCHEMAS["purchases"]).option("maxFilesPerTrigger", files_per_batch)
                  .parquet(source_dir))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _finish(batch).write.mode("overwrite").parquet(table_dir)
-
-    writer = (daily_refresh(purchases).writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint_dir))
+    stored = T.StructType([*SCHEMAS["purchases"].fields, SALE_DAY])
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        sales = batch.withColumn("sale_date", F.to_date("transaction_date")).where(F.col("sale_date").isNotNull())
+        (sales.hint("rebalance", "sale_date").write.mode("append").partitionBy("sale_date")
+         .parquet(f"{table_dir}/sales"))
+        touched = F.broadcast(sales.select("sale_date").distinct())  # one row per day
+        known = session.read.schema(stored).parquet(f"{table_dir}/sales")
+        totals = daily_totals(known.join(touched, "sale_date", "left_semi"))
+        totals.withColumn("version", F.lit(batch_id).cast("long")).coalesce(1).write.mode("append").parquet(f"{table_dir}/days")
+
+    writer = purchases.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     return writer.start()
 
 
 def read_daily_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir)
+    """The latest totals of every sale day: sale_date, revenue, orders and avg_order."""
+    latest = spark.read.parquet(f"{table_dir}/days").groupBy("sale_date").agg(
+        F.max_by(F.struct("revenue", "orders", "amounts"), "version").alias("day"))
+    return latest.select("sale_date", "day.revenue", "day.orders", F.try_divide(
+        F.col("day.revenue").cast("double"), F.col("day.amounts").cast("double")).alias("avg_order"))
 
 
 def read_chunks(spark: SparkSession, sink_dir: str) -> DataFrame:
