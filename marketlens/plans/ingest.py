@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.amounts import derived_amount
+from marketlens.functions.ranking import materialize
 from marketlens.sources.files import read_csv, write_parquet
 from marketlens.sources.tables import SCHEMAS
 
@@ -26,11 +27,11 @@ def commerce_ingest(spark: SparkSession, source_dir: str, out_dir: str) -> DataF
 
     Required tables (customers, products, purchases) must exist; a missing campaign or
     ticket file gives an empty table of the declared schema. Exact copies are written once;
-    rows that merely share an id are kept. Counts come from the written files.
+    rows that merely share an id are kept. Each file is parsed once, into the shared work folder.
     """
     rows = []
     for name in SHOP_TABLES:
-        table = typed_table(spark, source_dir, name)
+        table = materialize(typed_table(spark, source_dir, name))
         rows_read = table.count()
         target = f"{out_dir.rstrip('/')}/{name}"
         write_parquet(table.dropDuplicates(), target)

@@ -1,7 +1,8 @@
 """File sources and sinks: headed CSV, JSON lines, folders of text documents, and writers.
 
 Readers always take a declared schema, so nothing is inferred by scanning the data and
-values that do not parse become null instead of failing the job.
+values that do not parse become null instead of failing the job. CSV follows RFC 4180: a quote
+inside a quoted field is doubled, and such a field may hold commas and line breaks.
 """
 
 from __future__ import annotations
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+CSV = {"header": True, "quote": '"', "escape": '"'}
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -19,12 +23,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, required: bool = True) -> DataFrame:
-    """Headed CSV with a declared schema; a missing optional file gives an empty typed table."""
+    """Headed CSV with a declared schema; a missing optional file gives an empty typed table.
+
+    Fields may hold line breaks, so one task reads each file whole: deliver large tables as many files.
+    """
     if not _exists(spark, path):
         if required:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    return spark.read.schema(schema).options(**CSV, multiLine=True, mode="PERMISSIVE").csv(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType, limit: int | None = None,
@@ -50,7 +57,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> str:
     """A headed CSV folder without an index column."""
-    (df.write.mode("errorifexists").option("header", True).option("ignoreLeadingWhiteSpace", False)
+    (df.write.mode("errorifexists").options(**CSV).option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
