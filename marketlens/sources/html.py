@@ -27,96 +27,109 @@ BLOCK_SCHEMA = T.StructType([
 ])
 
 
+class _Table:
+    """One table element while its page is read: the open row and cell, and what is complete."""
+
+    def __init__(self):
+        self.th: list[str] = []
+        self.head_td: list[str] = []
+        self.rows: list[list[str]] = []
+        self.in_head = False
+        self.row: list[str] | None = None
+        self.cell: list[str] | None = None
+        self.cell_tag = "td"
+
+    def end_cell(self) -> None:
+        if self.cell is not None:
+            into = self.th if self.cell_tag == "th" else self.head_td if self.in_head else self.row
+            into.append("".join(self.cell).strip())
+            self.cell = None
+
+    def end_row(self) -> None:
+        self.end_cell()
+        if self.row:
+            self.rows.append(self.row)
+        self.row = None
+
+
 class _PageParser(HTMLParser):
-    """Collects every table (th texts, thead td texts, body rows of td texts) and div texts by class."""
+    """Collects every table and the texts of the divs of one class.
+
+    End tags of cells, rows and sections may be missing: the next one's start, or the
+    table's end, ends them. A table inside a cell is a table of its own; its text
+    also belongs to that cell.
+    """
 
     def __init__(self, div_class: str | None = None):
         super().__init__(convert_charrefs=True)
         self.div_class = div_class
-        self.tables: list[dict] = []
-        self._stack: list[dict] = []
-        self._cell: list[str] | None = None
-        self._cell_kind: str | None = None
-        self.divs: list[str] = []
-        self._div_depth = 0
-        self._div_text: list[str] | None = None
+        self.tables: list[_Table] = []
+        self.open_tables: list[_Table] = []
+        self.divs: list[list[str]] = []
+        self.open_divs: list[list[str] | None] = []
 
     def handle_starttag(self, tag, attrs):
         if tag == "table":
-            t = {"th": [], "thead_td": [], "rows": [], "in_thead": 0, "row": None}
-            self.tables.append(t)
-            self._stack.append(t)
-        elif self._stack and tag == "thead":
-            self._stack[-1]["in_thead"] += 1
-        elif self._stack and tag == "tr":
-            self._stack[-1]["row"] = []
-        elif self._stack and tag in ("td", "th"):
-            self._finish_cell()
-            self._cell, self._cell_kind = [], tag
-        if tag == "div":
-            if self._div_text is not None:
-                self._div_depth += 1
-            elif self.div_class and self.div_class in (dict(attrs).get("class") or "").split():
-                self._div_text, self._div_depth = [], 1
-
-    def _finish_cell(self):
-        if self._cell is None or not self._stack:
-            self._cell = None
-            return
-        t = self._stack[-1]
-        text = "".join(self._cell).strip()
-        if self._cell_kind == "th":
-            t["th"].append(text)
-        elif t["in_thead"]:
-            t["thead_td"].append(text)
-        elif t["row"] is not None:
-            t["row"].append(text)
-        self._cell = None
+            self.tables.append(_Table())
+            self.open_tables.append(self.tables[-1])
+        elif tag == "div":
+            wanted = self.div_class in (dict(attrs).get("class") or "").split()
+            self.open_divs.append([] if wanted else None)
+            if wanted:
+                self.divs.append(self.open_divs[-1])
+        elif self.open_tables:
+            table = self.open_tables[-1]
+            if tag in ("thead", "tbody", "tfoot"):
+                table.end_row()
+                table.in_head = tag == "thead"
+            elif tag == "tr":
+                table.end_row()
+                table.row = []
+            elif tag in ("td", "th"):
+                table.end_cell()
+                table.row = [] if table.row is None else table.row
+                table.cell, table.cell_tag = [], tag
 
     def handle_endtag(self, tag):
-        if tag in ("td", "th"):
-            self._finish_cell()
-        elif self._stack and tag == "tr":
-            self._finish_cell()
-            t = self._stack[-1]
-            if t["row"] and not t["in_thead"]:
-                t["rows"].append(t["row"])
-            t["row"] = None
-        elif self._stack and tag == "thead":
-            self._finish_cell()
-            self._stack[-1]["in_thead"] = max(self._stack[-1]["in_thead"] - 1, 0)
-        elif self._stack and tag == "table":
-            self._finish_cell()
-            t = self._stack.pop()
-            if t["row"]:
-                t["rows"].append(t["row"])
-        if tag == "div" and self._div_text is not None:
-            self._div_depth -= 1
-            if self._div_depth == 0:
-                self.divs.append("".join(self._div_text).strip())
-                self._div_text = None
+        if tag == "div" and self.open_divs:
+            self.open_divs.pop()
+        elif self.open_tables:
+            table = self.open_tables[-1]
+            if tag in ("td", "th"):
+                table.end_cell()
+            elif tag in ("tr", "thead", "tbody", "tfoot", "table"):
+                table.end_row()
+                table.in_head &= tag == "tr"
+            if tag == "table":
+                self.open_tables.pop()
 
     def handle_data(self, data):
-        if self._cell is not None:
-            self._cell.append(data)
-        if self._div_text is not None:
-            self._div_text.append(data)
+        for text in [t.cell for t in self.open_tables] + self.open_divs:
+            if text is not None:
+                text.append(data)
+
+    def close(self):
+        super().close()
+        for table in self.open_tables:
+            table.end_row()
+
+
+def _parse(html: str | None, div_class: str | None = None) -> _PageParser:
+    page = _PageParser(div_class)
+    page.feed(html or "")
+    page.close()
+    return page
 
 
-def parse_tables(html: str) -> list[tuple[list[str], list[list[str]]]]:
+def parse_tables(html: str | None) -> list[tuple[list[str], list[list[str]]]]:
     """(headers, rows) of every table of a page in document order."""
-    p = _PageParser()
-    p.feed(html or "")
-    p.close()
-    return [(t["th"] if t["th"] else t["thead_td"], t["rows"]) for t in p.tables]
+    return [(t.th or t.head_td, t.rows) for t in _parse(html).tables]
 
 
-def parse_blocks(html: str, div_class: str) -> list[str]:
-    """Trimmed texts of the non-empty divs of a class, in document order."""
-    p = _PageParser(div_class)
-    p.feed(html or "")
-    p.close()
-    return [d for d in p.divs if d]
+def parse_blocks(html: str | None, div_class: str) -> list[tuple[int, str]]:
+    """Position and trimmed text of the non-empty divs of a class; empty ones count in the positions."""
+    texts = ("".join(d).strip() for d in _parse(html, div_class).divs)
+    return [(i, text) for i, text in enumerate(texts) if text]
 
 
 def _tables_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -143,7 +156,7 @@ def extract_html_blocks(pages: DataFrame, div_class: str = "price-block") -> Dat
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = [(pid, i, text) for pid, html in zip(pdf["page_id"], pdf["html"])
-                   for i, text in enumerate(parse_blocks(html, div_class))]
+                   for i, text in parse_blocks(html, div_class)]
             yield pd.DataFrame(out, columns=[f.name for f in BLOCK_SCHEMA.fields])
 
     return candidates.mapInPandas(blocks, BLOCK_SCHEMA)

@@ -25,7 +25,26 @@ def test_hand_made_page():
     tables = html.parse_tables(PAGE)
     assert tables[0] == (["Day", "Item"], [["2024-01-02", "Apple & pear"], ["2024-01-03", ""]])
     assert tables[1] == (["only"], [])
-    assert html.parse_blocks(PAGE, "price-block") == ["1,000"]
+    assert html.parse_blocks(PAGE, "price-block") == [(0, "1,000")]
+
+
+def test_end_tags_may_be_missing():
+    """Made-up markup as browsers accept it: cells, rows and sections end where the next begins."""
+    page = "<table><thead><tr><th>Day<th>Price<tbody><tr><td>1<td>2<tr><td>3<td>4</table>"
+    assert html.parse_tables(page) == [(["Day", "Price"], [["1", "2"], ["3", "4"]])]
+    assert html.parse_tables("<table><thead><tr><td>a<tbody><tr><td>b") == [(["a"], [["b"]])]
+    assert html.parse_tables("<table><td>loose</td></table>") == [([], [["loose"]])]
+
+
+def test_nested_tables_keep_their_own_cells():
+    page = ("<table><tr><th>h</th></tr><tr><td>a <table><tr><td>inner</td></tr></table> b</td><td>c</td></tr>"
+            "<tr><td>d</td></tr></table>")
+    assert html.parse_tables(page) == [(["h"], [["a inner b", "c"], ["d"]]), ([], [["inner"]])]
+
+
+def test_block_positions_count_empty_blocks():
+    page = "<div class='price-block'> </div><div class='x price-block'>1<div>2</div></div>3<div class='price-block'>4</div>"
+    assert html.parse_blocks(page, "price-block") == [(1, "12"), (2, "4")]
 
 
 def test_round_trip_of_rendered_tables(spark):
