@@ -4,8 +4,8 @@ An unpartitioned window or a global percentile buffer pulls a whole table into o
 For positions, rows are range-partitioned on the sort key (Spark samples the key to pick
 balanced boundaries), each range is numbered on its own, and the counts of the earlier
 ranges are added as offsets; the sort key ends in a unique column, so a value shared by
-many rows is still split across ranges. Quantiles bucket values at approximate
-percentiles and order only the distinct values of the buckets that hold a wanted rank.
+many rows is still split across ranges. Quantiles order the distinct values in the same
+way, with running counts.
 """
 
 from __future__ import annotations
@@ -81,99 +81,54 @@ def with_position(df: DataFrame, order: Sequence[Column | str], by: Sequence[str
     return out.drop(_BUCKET, _PLACE, "_offset", *[f"_off_{name}" for name in running])
 
 
-EXACT_LIMIT = 1_000_000
-
-
 def quantiles_long(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                   buckets: int | None = None, accuracy: int = 10000,
-                   few_groups: bool = False, exact_limit: int | None = EXACT_LIMIT) -> DataFrame:
+                   buckets: int | None = None) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per ``by`` group.
 
     Returns one row per group and probability: ``by..., p, q`` (double). Nulls are ignored;
     a group without values gives no rows. For n values at positions 1..n the quantile p
     lies at h = 1 + (n - 1) p, between the values at floor(h) and floor(h) + 1.
 
-    Values are first cut into buckets at approximate percentiles (a small mergeable
-    sketch), then collapsed to distinct values with counts. Only the buckets holding a
-    wanted position are ordered, and only over their distinct values, so a hot value or a
-    huge group never lands whole in one task, and every step is deterministic.
-    ``few_groups`` declares that the groups are a short list fixed by the caller (such as
-    profiled column names); their cut points are then broadcast instead of shuffled.
-
-    When a bounded check finds at most ``exact_limit`` distinct (group, value) pairs, they
-    fit one percentile buffer, and Spark's exact ``percentile`` weighted by counts is used
-    on the distinct values instead.
+    Values are collapsed to distinct ones with counts, which are put in order range by range.
+    The running count tells which value stands at a wanted position, so neither a hot value
+    nor a huge group lands in one task.
     """
-    k = _buckets(df, buckets) * 4
-    vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    if exact_limit:
-        distinct = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
-        if distinct.limit(exact_limit + 1).count() <= exact_limit:
-            plist = [float(p) for p in probs]
-            q = distinct.groupBy(*by).agg(
-                F.percentile("_v", F.array(*[F.lit(p) for p in plist]), F.col("_c")).alias("_q"))
-            out = q.select(*by, F.posexplode("_q").alias("_i", "q"))
-            return out.select(*by, F.element_at(F.array(*[F.lit(p) for p in plist]), F.col("_i") + 1).alias("p"), "q")
-    cuts = F.array(*[F.lit(i / k) for i in range(1, k)])
-    grp = list(by)
-    if grp:
-        bounds = vals.groupBy(*grp).agg(F.percentile_approx("_v", cuts, accuracy).alias("_b"))
-        tagged = vals.join(F.broadcast(bounds) if few_groups else bounds, grp, "inner")
-        edge = F.col("_b")
-    else:
-        vals = vals.withColumn("_g", F.lit(0))
-        grp = ["_g"]
-        tagged = vals.withColumn("_b", vals.agg(F.percentile_approx("_v", cuts, accuracy)).scalar())
-        edge = F.col("_b")
-    tagged = tagged.withColumn("_bucket", F.size(F.filter(edge, lambda b: b < F.col("_v"))))
-    dv = tagged.groupBy(*grp, "_bucket", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    bc = dv.groupBy(*grp, "_bucket").agg(F.sum("_c").alias("_bc"))
-    upto = Window.partitionBy(*grp).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    bc = bc.withColumn("_end", F.sum("_bc").over(upto)).withColumn("_start", F.col("_end") - F.col("_bc"))
-
-    n = bc.groupBy(*grp).agg(F.max("_end").alias("_n"))
-    wanted = n.select(*grp, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-    wanted = wanted.withColumn("_h", (F.col("_n") - 1) * F.col("p"))
-    wanted = wanted.withColumn("_lo", F.floor("_h").cast("long") + 1)
-    wanted = wanted.withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n")))
-    wanted = wanted.withColumn("_frac", F.col("_h") - F.floor("_h"))
-
-    pos = wanted.select(*grp, F.explode(F.array("_lo", "_hi")).alias("_pos")).distinct()
-    pos_b = (pos.join(bc, grp, "inner")
-             .where((F.col("_pos") > F.col("_start")) & (F.col("_pos") <= F.col("_end")))
-             .select(*grp, "_bucket", "_pos", (F.col("_pos") - F.col("_start")).alias("_local")))
-    need = pos_b.select(*grp, "_bucket").distinct()
-    inside = Window.partitionBy(*grp, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    dvn = dv.join(need, [*grp, "_bucket"], "left_semi").withColumn("_cum", F.sum("_c").over(inside))
-    picked = (pos_b.join(dvn, [*grp, "_bucket"], "inner")
-              .where((F.col("_local") > F.col("_cum") - F.col("_c")) & (F.col("_local") <= F.col("_cum")))
-              .select(*grp, "_pos", "_v"))
-    lo = picked.withColumnRenamed("_pos", "_lo").withColumnRenamed("_v", "_v_lo")
-    hi = picked.withColumnRenamed("_pos", "_hi").withColumnRenamed("_v", "_v_hi")
-    out = wanted.join(lo, [*grp, "_lo"]).join(hi, [*grp, "_hi"])
-    q = F.col("_v_lo") + (F.col("_v_hi") - F.col("_v_lo")) * F.col("_frac")
-    return out.select(*by, "p", q.alias("q"))
+    values = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    counted = values.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_count"))
+    ranked = with_position(counted, ["_v"], by=by, running={"_upto": "_count"}, buckets=buckets)
+    ranked = ranked.select(F.struct(*by, F.lit(0).alias("_all")).alias("_group"), "_v", "_upto")  # matches null groups too
+    sizes = ranked.groupBy("_group").agg(F.max("_upto").alias("_n"))
+
+    def at(place: Column) -> Column:
+        return F.min(F.when(F.col("_upto") >= place, F.col("_v")))
+
+    found = []
+    for p in map(float, probs):
+        h = (F.col("_n") - 1) * p
+        below = at(F.floor(h) + 1)
+        above = at(F.least(F.floor(h) + 2, F.col("_n")))
+        found.append(F.struct(F.lit(p).alias("p"), (below + (above - below) * F.max(h - F.floor(h))).alias("q")))
+    rows = ranked.join(sizes, "_group").groupBy("_group").agg(F.array(*found).alias("_found"))
+    return rows.select(*[F.col(f"_group.`{b}`").alias(b) for b in by], F.explode("_found").alias("_q")).select(*by, "_q.p", "_q.q")
 
 
 def quantiles_wide(df: DataFrame, value: str, named: dict[str, float], by: Sequence[str] = (),
-                   buckets: int | None = None, few_groups: bool = False,
-                   exact_limit: int | None = EXACT_LIMIT) -> DataFrame:
+                   buckets: int | None = None) -> DataFrame:
     """Exact quantiles as one row per group with a column per name in ``named``."""
-    long = quantiles_long(df, value, sorted(set(named.values())), by, buckets, few_groups=few_groups,
-                          exact_limit=exact_limit)
+    long = quantiles_long(df, value, sorted(set(named.values())), by, buckets)
     aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col("q"))).alias(name)
             for name, p in named.items()]
     return long.groupBy(*by).agg(*aggs)
 
 
 def quantile_scalar(df: DataFrame, value: str, named: dict[str, float],
-                    buckets: int | None = None, exact_limit: int | None = EXACT_LIMIT) -> Column:
+                    buckets: int | None = None) -> Column:
     """Exact quantiles over the whole table as one scalar struct, computed once per query.
 
     Use ``q = quantile_scalar(...)`` and then ``q["p80"]``; every use of ``q`` refers to the
     same subquery, which Spark runs once.
     """
-    wide = quantiles_wide(df, value, named, (), buckets, exact_limit=exact_limit)
+    wide = quantiles_wide(df, value, named, (), buckets)
     empty = df.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(k) for k in named])
     one = wide.unionByName(empty).agg(*[F.max(k).alias(k) for k in named])
     return one.select(F.struct(*named.keys()).alias("q")).scalar()

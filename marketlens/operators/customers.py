@@ -121,7 +121,7 @@ def customer_features(customers: DataFrame, purchases: DataFrame, tickets: DataF
 
     freq = F.col("order_count") / (F.col("days_active") + 1)
     return j.select(
-        "customer_id", "age", "gender", "customer_segment", "is_churned",
+        "customer_id", F.coalesce("age", F.lit(0)).alias("age"), "gender", "customer_segment", "is_churned",
         d("amount_sum"), d("amount_mean"), d("amount_std"), n("order_count"),
         n("quantity_sum"), d("quantity_mean"), d("discount_mean"),
         n("days_active", "int"), n("days_since_last", "int"),
@@ -142,7 +142,7 @@ FEATURES_SQL = f"""{SALES_SQL}, {SUPPORT_SQL},
       CAST(date_sub('day', min(transaction_date), max(transaction_date)) AS INT) AS days_active,
       CAST(date_sub('day', max(transaction_date), (SELECT max(transaction_date) FROM purchases)) AS INT) AS days_since_last
     FROM sales WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1),
-  cf AS (SELECT c.customer_id, c.age, c.gender, c.customer_segment, c.is_churned,
+  cf AS (SELECT c.customer_id, coalesce(c.age, 0) AS age, c.gender, c.customer_segment, c.is_churned,
   {_r2('f.amount_sum')} AS amount_sum, {_r2('f.amount_mean')} AS amount_mean, {_r2('f.amount_std')} AS amount_std,
   coalesce(f.order_count, 0) AS order_count, CAST(coalesce(f.quantity_sum, 0) AS BIGINT) AS quantity_sum,
   {_r2('f.quantity_mean')} AS quantity_mean, {_r2('f.discount_mean')} AS discount_mean,

@@ -57,7 +57,7 @@ def product_performance(products: DataFrame, purchases: DataFrame, cost_ratio: f
         F.coalesce(F.try_divide(F.col("sum_discount").cast("double"), F.col("n_discount").cast("double")),
                    F.lit(0.0)).alias("mean_discount"),
         F.coalesce(F.try_divide(revenue.cast("double"), units.cast("double")), F.lit(0.0)).alias("revenue_per_unit"),
-        F.coalesce(F.when(mean_units != 0, std_units / mean_units), F.lit(1.0)).alias("variability"),
+        F.when(F.coalesce(mean_units, F.lit(0.0)) == 0, 1.0).otherwise(std_units / mean_units).alias("variability"),
         (F.col("price").cast("double") * (1 - cost_ratio)).alias("margin"),
     )
     return out
@@ -72,7 +72,7 @@ PERF_SQL = f"""{SALES_SQL},
       coalesce(pa.revenue, 0)::DECIMAL(18,2) AS revenue, coalesce(pa.orders, 0) AS orders,
       coalesce(pa.mean_discount, 0)::DOUBLE AS mean_discount,
       coalesce(coalesce(pa.revenue, 0)::DOUBLE / nullif(coalesce(pa.units, 0), 0), 0)::DOUBLE AS revenue_per_unit,
-      coalesce(CASE WHEN pa.mean_units <> 0 THEN pa.std_units / pa.mean_units END, 1)::DOUBLE AS variability,
+      CASE WHEN coalesce(pa.mean_units, 0) = 0 THEN 1 ELSE pa.std_units / pa.mean_units END::DOUBLE AS variability,
       p.price::DOUBLE * (1 - 0.6) AS margin
     FROM products p LEFT JOIN pa USING (product_id))"""
 
@@ -425,12 +425,11 @@ FROM d WINDOW w AS (PARTITION BY product_id ORDER BY sale_date)"""
 def top_product_daily_demand(products: DataFrame, purchases: DataFrame, k: int = 20, min_days: int = 30) -> DataFrame:
     """For the top ``k`` products by units with more than ``min_days`` selling days, daily unit stats by category."""
     s = distinct_sales(purchases).where(F.col("transaction_date").isNotNull())
-    s = s.join(products.select("product_id", "category"), "product_id", "inner")
-    totals = s.groupBy("product_id").agg(F.sum("quantity").alias("tot"))
-    top = totals.orderBy(F.col("tot").desc_nulls_last(), F.col("product_id")).limit(k).select("product_id")
-    days = (s.join(top, "product_id", "left_semi")
-            .groupBy("product_id", "category", F.to_date("transaction_date").alias("d"))
-            .agg(F.sum("quantity").alias("u")))
+    daily = s.groupBy("product_id", F.to_date("transaction_date").alias("d")).agg(F.sum("quantity").alias("u"))
+    days = daily.join(products.select("product_id", "category"), "product_id", "inner")
+    top = (days.groupBy("product_id").agg(F.sum("u").alias("tot"))
+           .orderBy(F.col("tot").desc_nulls_last(), F.col("product_id")).limit(k).select("product_id"))
+    days = days.join(F.broadcast(top), "product_id", "left_semi")  # ``k`` rows
     per = days.groupBy("product_id", "category").agg(
         F.count(F.lit(1)).alias("n_days"), F.avg("u").alias("m"), F.stddev_samp("u").alias("sd"),
         F.sum("u").alias("tot")).where(F.col("n_days") > min_days)

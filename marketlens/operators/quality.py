@@ -97,7 +97,7 @@ OUTLIER_COLUMNS = ["total_amount", "quantity", "unit_price"]
 def outlier_report(purchases: DataFrame, columns: Sequence[str] = tuple(OUTLIER_COLUMNS), k: float = 1.5) -> DataFrame:
     """Values strictly outside the k x IQR fences per column, with their share and range."""
     long = materialize(_long(distinct_sales(purchases), columns).where(F.col("v").isNotNull()))
-    q = quantiles_wide(long, "v", {"q1": 0.25, "q3": 0.75}, by=["column_name"], few_groups=True)
+    q = quantiles_wide(long, "v", {"q1": 0.25, "q3": 0.75}, by=["column_name"])
     fences = q.select("column_name", (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("lower_fence"),
                       (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("upper_fence"))
     # One row per profiled column.
@@ -132,7 +132,7 @@ def describe_numeric(purchases: DataFrame, customers: DataFrame) -> DataFrame:
         _long(customers, DESCRIBED["customers"], "customers")).where(F.col("v").isNotNull())
     long = materialize(long)
     by = ["table_name", "column_name"]
-    q = quantiles_wide(long, "v", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, by=by, few_groups=True)
+    q = quantiles_wide(long, "v", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, by=by)
     stats = long.groupBy(*by).agg(F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"),
                                   F.stddev_samp("v").alias("std"), F.min("v").alias("min"), F.max("v").alias("max"))
     j = stats.join(q, by, "left")

@@ -25,10 +25,9 @@ def _numpy(values, p):
     return float(np.quantile(np.array(values), p, method="linear"))
 
 
-@pytest.mark.parametrize("limit", [None, 1_000_000])
-def test_grouped_quantiles_match_numpy(skewed, limit):
+def test_grouped_quantiles_match_numpy(skewed):
     probs = [0.0, 0.2, 1 / 3, 0.5, 0.75, 0.99, 1.0]
-    got = {(r.g, round(r.p, 9)): r.q for r in quantiles_long(skewed, "v", probs, by=["g"], exact_limit=limit).collect()}
+    got = {(r.g, round(r.p, 9)): r.q for r in quantiles_long(skewed, "v", probs, by=["g"]).collect()}
     data = {}
     for r in skewed.collect():
         if r.v is not None:
@@ -39,7 +38,7 @@ def test_grouped_quantiles_match_numpy(skewed, limit):
 
 
 def test_global_quantiles_by_buckets(skewed):
-    q = quantiles_wide(skewed, "v", {"a": 0.1, "b": 0.9}, exact_limit=None, buckets=4).first()
+    q = quantiles_wide(skewed, "v", {"a": 0.1, "b": 0.9}, buckets=4).first()
     vals = [r.v for r in skewed.collect() if r.v is not None]
     assert q.a == pytest.approx(_numpy(vals, 0.1))
     assert q.b == pytest.approx(_numpy(vals, 0.9))
