@@ -22,8 +22,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARK = "▁"
-CHUNK = 1 << 20  # characters that are split into words at once
-KNOWN_WORDS = 300_000  # a worker forgets its table of words beyond this
+CHUNK = 1 << 18  # characters that are split into words at once
+KNOWN_WORDS = 150_000  # a worker forgets its table of words beyond this
 
 
 @dataclass(frozen=True)
@@ -149,7 +149,8 @@ def best_pieces(words: list[bytes], v: Vocabulary) -> tuple[np.ndarray, np.ndarr
     piece = np.concatenate([piece, np.full(lost.sum(), -1)])
 
     depth = end - firsts[word_of[begin]]
-    order = np.lexsort((begin, end, depth))
+    # In order of depth, end and begin, as one number.
+    order = np.argsort((depth * (len(data) + 1) + end) * (len(data) + 1) + begin) if len(data) < 1 << 20 else np.lexsort((begin, end, depth))
     begin, end, piece, score, depth = (x[order] for x in (begin, end, piece, score, depth))
     best, back = np.full(len(data) + 1, -np.inf), np.zeros(len(data) + 1, np.int64)
     best[firsts] = 0
@@ -225,7 +226,10 @@ _tables: dict[str, WordTable] = {}
 
 
 def encode(text: Column, v: Vocabulary) -> Column:
-    """The piece ids of each text. An empty text has none; a null text gives null."""
+    """The piece ids of each text. An empty text has none; a null text gives null.
+
+    Spark evaluates the column once, however many others build on it.
+    """
     @F.arrow_udf("array<int>")
     def cut(texts: pa.Array) -> pa.Array:
         table = _tables.setdefault(v.name, WordTable(v))
@@ -241,7 +245,7 @@ def encode(text: Column, v: Vocabulary) -> Column:
         offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
         return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)), mask=texts.is_null())
 
-    return cut(text)
+    return cut.asNondeterministic()(text)  # else a column that uses the ids encodes the text again
 
 
 def decode(ids: Column, v: Vocabulary) -> Column:
@@ -251,14 +255,12 @@ def decode(ids: Column, v: Vocabulary) -> Column:
     """
     @F.arrow_udf("string")
     def join(lists: pa.Array) -> pa.Array:
-        text_of = dict(enumerate(v.texts)).get
-        out = []
-        for x in lists:
-            if not x.is_valid:
-                out.append(None)
-                continue
-            joined = b"".join([text_of(i, b"") for i in x.values.to_pylist()])
-            out.append(joined.decode("utf-8", "replace").removeprefix(" "))
-        return pa.array(out, pa.string())
+        known = pa.array([*v.texts, b""], pa.large_binary())
+        flat = lists.values.fill_null(-1).to_numpy(zero_copy_only=False)
+        _, starts, data = known.take(pa.array(np.where((flat < 0) | (flat >= len(v.texts)), len(v.texts), flat))).buffers()
+        ends = np.frombuffer(starts, np.int64)[lists.offsets.to_numpy()].tolist() if len(flat) else [0] * (len(lists) + 1)
+        data = memoryview(data or b"")
+        return pa.array([str(data[a:b], "utf-8", "replace").removeprefix(" ") if whole else None
+                         for a, b, whole in zip(ends, ends[1:], lists.is_valid().to_pylist())], pa.string())
 
     return join(ids)
