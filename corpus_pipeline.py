@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import jobs
-from marketlens.llm.common import broadcast_if_small, table, word_count
+from marketlens.llm.common import broadcast_if_small, long_texts, table, word_count
 from marketlens.llm.language import UNDETERMINED, identify
 from marketlens.llm.lines import dedup_lines
 from marketlens.llm.mixing import mix_sources
@@ -23,7 +23,7 @@ LEAST_LANGUAGE_SCORE = 0.3  # text in none of the known languages scores near 0
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no known language; ``lang`` becomes the language found."""
-    found = docs.withColumn("_found", identify(F.col("text"), jobs.language_profiles(docs)))
+    found = long_texts(docs).withColumn("_found", identify(F.col("text"), jobs.language_profiles(docs)))
     kept = found.where((F.col("_found.language") != UNDETERMINED) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE))
     return kept.withColumn("lang", F.col("_found.language")).select(docs.columns)
 
@@ -50,7 +50,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as SentencePiece ids."""
-    ids = docs.select("doc_id", "source", "lang", encode(F.col("text"), jobs.default_vocabulary()).alias("token_ids"))
+    ids = long_texts(docs).select("doc_id", "source", "lang", encode(F.col("text"), jobs.default_vocabulary()).alias("token_ids"))
     return ids.withColumn("token_count", F.coalesce(F.size("token_ids"), F.lit(0)))
 
 

@@ -15,6 +15,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def long_texts(docs: DataFrame) -> DataFrame:
+    """``docs``, with its session set to hand Python workers few rows at a time: any text may be very long."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return docs
+
+
 def word_count(text: Column) -> Column:
     """The number of words in each text; 0 for a null text."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)).cast("long"), F.lit(0))

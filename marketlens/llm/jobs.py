@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm import warc
-from marketlens.llm.common import broadcast_if_small, table, training_sample, word_count
+from marketlens.llm.common import broadcast_if_small, long_texts, table, training_sample, word_count
 from marketlens.llm.hashing import nearest
 from marketlens.llm.language import Profiles, identify, learn_profiles
 from marketlens.llm.lines import dedup_lines
@@ -41,7 +41,7 @@ def default_vocabulary() -> Vocabulary:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's piece ids, their number, and the text that decoding them gives."""
     v = default_vocabulary()
-    ids = table(spark, data_dir, "documents").select("doc_id", encode(F.col("text"), v).alias("token_ids"))
+    ids = long_texts(table(spark, data_dir, "documents")).select("doc_id", encode(F.col("text"), v).alias("token_ids"))
     return ids.select("doc_id", "token_ids", F.coalesce(F.size("token_ids"), F.lit(0)).alias("token_count"),
                       decode(F.col("token_ids"), v).alias("decoded"))
 
