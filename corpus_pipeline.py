@@ -35,10 +35,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates; one without an id stays."""
-    groups = near_duplicates(docs)
-    gone = groups.where(F.col("doc_id") != F.col("component")).select(F.col("doc_id").alias("gone"))
-    return docs.join(broadcast_if_small(gone, 1_000_000), F.col("doc_id") == F.col("gone"), "left_anti")
+    """Keep one document of every group of near-duplicates: the one with the smallest id, null ids last.
+
+    Documents that share an id are told apart by their texts; of rows alike in both, one stays.
+    """
+    document = F.xxhash64("doc_id", "text")
+    at = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", document.alias("document"))
+    groups = near_duplicates(docs.select(at.alias("at"), "text"), key="at")
+    rows = groups.groupBy("at", "component").count()
+    gone = rows.where(F.col("at") != F.col("component")).select(F.col("at.document").alias("gone"))
+    again = rows.where((F.col("at") == F.col("component")) & (F.col("count") > 1)).select(F.col("at.document").alias("again"))
+    kept = docs.join(broadcast_if_small(gone, 1_000_000), document == F.col("gone"), "left_anti")
+    again = broadcast_if_small(again, 1_000_000)
+    if again.isEmpty():
+        return kept
+    once = kept.join(again, document == F.col("again")).dropDuplicates(["again"]).select(docs.columns)
+    return kept.join(again, document == F.col("again"), "left_anti").union(once)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
