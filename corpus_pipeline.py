@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that repeat an earlier line, and documents of which nothing else is left."""
-    out = dedup_lines(docs).where((F.size("dropped") == 0) | (F.trim("text") != ""))
+    out = dedup_lines(docs).where((F.size("dropped") == 0) | (F.btrim("text", F.lit(" \n")) != ""))
     return out.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.ranking import materialize
-from marketlens.llm.common import broadcast_if_small
+from marketlens.llm.common import broadcast_if_small, long_texts
 from marketlens.llm.components import connected_components
 
 BLOCK = 1024  # lines of a group that are compared within one task
@@ -133,29 +134,76 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     return rows.mapInPandas(compare, "a long, b long")
 
 
+def _beside_long(text: str, min_chars: int) -> Iterator[tuple[int, int, int]]:
+    """For each short line of ``text``: its place, that of a long line next to it, and a hash of what leads there.
+
+    Short lines in a row count as next to the long line before and the one after them. The hash covers the
+    side and all lines from the long one to this one; blank lines are passed over.
+    """
+    lines = [(place, line.strip(" ")) for place, line in enumerate(text.split("\n"))]
+    for side, way in ((b"after", lines), (b"before", reversed(lines))):
+        beside, run = None, side
+        for place, line in way:
+            if len(line) >= min_chars:
+                beside, run = place, side
+            elif line and beside is not None:
+                run = blake2b(run + line.encode("utf-8", "replace"), digest_size=8).digest()
+                yield place, beside, int.from_bytes(run, "big", signed=True)
+
+
+def _classes(firsts: DataFrame, links: DataFrame) -> DataFrame:
+    """The ids that occur more than once or are linked: ``member``, ``class``, and ``kept``, the class's first place.
+
+    ``firsts`` has each id's ``first`` and ``last`` place.
+    """
+    roots = connected_components(links).select("node", "root")
+    found = firsts.join(roots, firsts.id == roots.node, "left").withColumn("root", F.coalesce("root", "id"))
+    found = materialize(found.where((F.col("first") != F.col("last")) | F.col("node").isNotNull()).select("id", "root", "first"))
+    kept = found.groupBy(F.col("root").alias("class")).agg(F.min("first").alias("kept"))
+    return found.join(kept, F.col("root") == F.col("class")).select(F.col("id").alias("member"), "class", "kept")
+
+
+def _short_repeats(docs: DataFrame, text: str, min_chars: int, repeats: DataFrame) -> DataFrame:
+    """The short lines that stand more than once beside the same class of ``repeats``, in its form: at, class, kept."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(doc, *x) for doc, text in zip(batch["doc"].tolist(), batch["text"]) for x in _beside_long(text, min_chars)]
+            yield pd.DataFrame(rows, columns=["doc", "place", "beside", "run"]).astype("int64")
+
+    short = long_texts(docs).select("doc", F.col(text).alias("text")).mapInPandas(find, "doc long, place int, beside int, run long")
+    short = short.join(repeats, (F.col("doc") == F.col("at.doc")) & (F.col("beside") == F.col("at.place")))
+    short = materialize(short.select(F.xxhash64("class", "run").alias("id"), F.struct("at.key", "doc", "place").alias("at")))
+    firsts = short.groupBy("id").agg(F.min("at").alias("first"), F.max("at").alias("last")).where(F.col("first") != F.col("last"))
+
+    # A line can repeat on both sides. Where it is the first on one, the two sides are one class.
+    sides = short.join(firsts.select(F.col("id").alias("again"), "first"), F.col("id") == F.col("again"))
+    side = F.struct("first", "id")
+    sides = materialize(sides.groupBy("at").agg(F.min(side).alias("a"), F.max(side).alias("b")))
+    links = sides.where(F.col("b.first") == F.col("at")).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    return sides.join(_classes(firsts, links), F.col("a.id") == F.col("member")).select("at", "class", "kept")
+
+
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = 2, min_chars: int = 20) -> DataFrame:
     """Which lines of each document repeat an earlier line: ``doc``, ``dropped`` (places from 0, ascending).
 
     ``doc`` is the ``_document`` hash of key and text. Lines are what line feeds part, without
     blanks at either end. Lines of at least ``min_chars`` characters repeat each other if they
     are equal; lines of at least ``min_chars * (edits + 1)``, also within ``edits`` edits, directly or through
-    others. Of each class the first line in order of key and place stays. Documents without
-    repeats have no row; rows alike in key and text count as one document.
+    others. A shorter line repeats where it, and all between, stood on the same side of such a repeated line
+    before: a copied passage goes whole, and a document's own short lines stay. Of each class the first line in
+    order of key and place stays. Documents without repeats have no row; rows alike in key and text count as one
+    document.
     """
-    lines = (docs.where(F.col(text).isNotNull())
-             .select(F.col(key).alias("key"), _document(key, text).alias("doc"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
+    docs = docs.where(F.col(text).isNotNull()).withColumn("doc", _document(key, text))
+    lines = (docs.select(F.col(key).alias("key"), "doc", F.posexplode(F.split(text, "\n")).alias("place", "line"))
              .withColumn("line", F.trim("line")).where(F.char_length("line") >= min_chars)
              .withColumn("id", F.xxhash64("line")))
     links = near_lines(lines.where(F.char_length("line") >= min_chars * (edits + 1)).select("id", "line"), edits)
-    roots = connected_components(links).select("node", "root")
 
     at = F.struct("key", "doc", "place")
-    firsts = lines.groupBy("id").agg(F.min(at).alias("first"), F.max(at).alias("last"))
-    classes = firsts.join(roots, firsts.id == roots.node, "left").withColumn("root", F.coalesce("root", "id"))
-    classes = materialize(classes.where((F.col("first") != F.col("last")) | F.col("node").isNotNull()).select("id", "root", "first"))
-    kept = classes.groupBy(F.col("root").alias("r")).agg(F.min("first").alias("kept"))
-    repeats = classes.join(kept, classes.root == kept.r).select(F.col("id").alias("line_id"), "kept")
-    gone = lines.select("id", at.alias("at")).join(repeats, F.col("id") == F.col("line_id")).where(~F.col("at").eqNullSafe(F.col("kept")))
+    classes = _classes(lines.groupBy("id").agg(F.min(at).alias("first"), F.max(at).alias("last")), links)
+    repeats = materialize(lines.select("id", at.alias("at")).join(classes, F.col("id") == F.col("member")).select("at", "class", "kept"))
+    gone = repeats.union(_short_repeats(docs, text, min_chars, repeats)).where(~F.col("at").eqNullSafe(F.col("kept")))
     return gone.groupBy(F.col("at.doc").alias("doc")).agg(F.array_sort(F.collect_set("at.place")).alias("dropped"))
 
 

@@ -33,6 +33,15 @@ def test_repeated_lines_go_and_clean_documents_stay(spark):
     assert kept == {1: (f"{line}\nfirst", len(line) + 6), 2: ("second", 6), 4: ("", 0), 5: (None, None)}
 
 
+def test_copies_with_short_lines_go_whole(spark):
+    text = "Title\n\nthe first long line of a text that is copied\nShort.\n\nEnd\nanother long line of the text that is copied\nBye"
+    own = text.replace("Short.", "Own.").replace("Bye", "Bye\nMine")
+    docs = spark.createDataFrame([(i, t, "a", "en", 1) for i, t in [(1, text), (2, text), (3, own), (4, "Title\nShort."), (5, "Title\nShort.")]], SCHEMA)
+    kept = {r.doc_id: r.text for r in pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert kept.keys() == {1, 3, 4, 5} and kept[1] == text and kept[4] == kept[5] == "Title\nShort."
+    assert kept[3].split() == ["Own.", "Mine"]
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.01"])
 def test_whole_pipeline(spark, odd, name):
     folder = odd.removesuffix("odd") + name
