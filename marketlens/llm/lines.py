@@ -188,17 +188,16 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edi
 
     ``doc`` is the ``_document`` hash of key and text. Lines are what line feeds part, without
     blanks at either end. Lines of at least ``min_chars`` characters repeat each other if they
-    are equal; lines of at least ``min_chars * (edits + 1)``, also within ``edits`` edits, directly or through
-    others. A shorter line repeats where it, and all between, stood on the same side of such a repeated line
-    before: a copied passage goes whole, and a document's own short lines stay. Of each class the first line in
-    order of key and place stays. Documents without repeats have no row; rows alike in key and text count as one
-    document.
+    are within ``edits`` edits, directly or through others. A shorter line repeats where it, and all
+    between, stood on the same side of such a repeated line before: a copied passage goes whole, and
+    a document's own short lines stay. Of each class the first line in order of key and place stays.
+    Documents without repeats have no row; rows alike in key and text count as one document.
     """
     docs = docs.where(F.col(text).isNotNull()).withColumn("doc", _document(key, text))
     lines = (docs.select(F.col(key).alias("key"), "doc", F.posexplode(F.split(text, "\n")).alias("place", "line"))
              .withColumn("line", F.trim("line")).where(F.char_length("line") >= min_chars)
              .withColumn("id", F.xxhash64("line")))
-    links = near_lines(lines.where(F.char_length("line") >= min_chars * (edits + 1)).select("id", "line"), edits)
+    links = near_lines(lines.select("id", "line"), edits)
 
     at = F.struct("key", "doc", "place")
     classes = _classes(lines.groupBy("id").agg(F.min(at).alias("first"), F.max(at).alias("last")), links)

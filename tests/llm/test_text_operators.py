@@ -127,6 +127,11 @@ def test_first_of_equal_and_near_lines_stays(docs):
     assert lines.dedup_lines(docs([])).count() == 0
 
 
+def test_near_lines_of_the_least_length_repeat(docs):
+    rows = [(1, "All rights kept 2019"), (2, "All rights kept 2020"), (3, "All rights kept, 2019."), (4, "All rights sold 2019")]
+    assert {r.doc_id: r.dropped for r in lines.dedup_lines(docs(rows)).collect()} == {1: [], 2: [0], 3: [0], 4: []}
+
+
 # Pieces
 
 @pytest.fixture(scope="module")
