@@ -41,3 +41,11 @@ def training_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
     if total <= size:
         return rows
     return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < int((1 << 30) * size / total))
+
+
+def sample_each(rows: DataFrame, group: str, key: Column, size: int) -> DataFrame:
+    """About ``size`` rows of each ``group``, chosen by the hash of ``key``; all rows of a group that has fewer."""
+    large = rows.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("_rows")).where(F.col("_rows") > size)
+    found = rows.join(broadcast_if_small(large), F.col(group) == F.col("_group"), "left")
+    share = F.coalesce(F.lit(size) / F.col("_rows"), F.lit(1.0))
+    return found.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < share * (1 << 30)).select(rows.columns)

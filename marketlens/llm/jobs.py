@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm import warc
-from marketlens.llm.common import broadcast_if_small, long_texts, table, training_sample, word_count
+from marketlens.llm.common import broadcast_if_small, long_texts, sample_each, table, word_count
 from marketlens.llm.hashing import nearest
 from marketlens.llm.language import Profiles, identify, learn_profiles
 from marketlens.llm.lines import dedup_lines
@@ -25,7 +25,7 @@ from marketlens.llm.topk import exact_top_k
 from marketlens.llm.vectors import usable_vectors
 from marketlens.session import new_work_dir
 
-PROFILE_DOCUMENTS = 20_000  # language profiles are learned from about so many labelled documents
+PROFILE_DOCUMENTS = 5_000  # each language's profile is learned from about so many of its documents, or all if it has fewer
 QUALITY_CUT = 0.3
 
 
@@ -70,9 +70,13 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_profiles(docs: DataFrame) -> Profiles:
-    """Profiles learned from the labelled documents that are not held out."""
-    known = docs.where((_remainder(4) != 2) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    return learn_profiles(training_sample(known, F.col("doc_id"), PROFILE_DOCUMENTS))
+    """Profiles of all languages among the labelled documents that are not held out.
+
+    At most about ``PROFILE_DOCUMENTS`` documents with a letter are read for each language, so a rare
+    one keeps its profile however large the table is.
+    """
+    known = docs.where((_remainder(4) != 2) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang", "text")
+    return learn_profiles(sample_each(known, "lang", F.xxhash64("doc_id", "text"), PROFILE_DOCUMENTS))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

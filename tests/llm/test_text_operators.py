@@ -185,6 +185,14 @@ def test_language_profiles_on_odd_and_plain_text(spark, docs):
     assert asked.select(language.identify(F.col("text"), nothing)["language"].alias("x")).distinct().collect()[0].x == "und"
 
 
+def test_rare_language_keeps_its_profile(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "PROFILE_DOCUMENTS", 20)
+    rows = [(i, "the cat and the dog", "en") for i in range(4000)] + [(i, "der Hund und die Katze", "de") for i in range(4000, 4004)]
+    rows += [(i, "12", "fr") for i in range(5000, 6000)] + [(i, "le chat et le chien", "fr") for i in range(6000, 6004)]
+    profiles = jobs.language_profiles(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert profiles.languages == ["de", "en", "fr"]
+
+
 def test_ngram_counts_in_pieces_match_whole(monkeypatch):
     text = "Größe, 12 words; and some more of them " * 5
     whole = language.ngram_counts(text)
