@@ -88,8 +88,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the places of its lines that repeat an earlier line of the corpus within two edits."""
-    return dedup_lines(table(spark, data_dir, "documents")).select("doc_id", F.col("dropped").alias("repeated_lines"))
+    """For every document, the places of its lines that repeat an earlier line of the corpus within two edits.
+
+    ``repeats`` has each line that is repeated anywhere, with its class and the document that keeps the first of it.
+    """
+    return dedup_lines(table(spark, data_dir, "documents")).select("doc_id", F.col("dropped").alias("repeated_lines"), "repeats")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -184,14 +184,18 @@ def _short_repeats(docs: DataFrame, text: str, min_chars: int, repeats: DataFram
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = 2, min_chars: int = 20) -> DataFrame:
-    """Which lines of each document repeat an earlier line: ``doc``, ``dropped`` (places from 0, ascending).
+    """Which lines of each document are repeated: ``doc``, ``dropped`` and ``repeats``.
+
+    ``dropped`` has the places, from 0 and ascending, of lines that repeat an earlier one. ``repeats`` also
+    has the lines that stay and are repeated later: ``place``, ``class``, which is the same number for all
+    lines that repeat each other, and ``kept_in``, the key of the document where the first of them stays.
 
     ``doc`` is the ``_document`` hash of key and text. Lines are what line feeds part, without
     blanks at either end. Lines of at least ``min_chars`` characters repeat each other if they
     are within ``edits`` edits, directly or through others. A shorter line repeats where it, and all
     between, stood on the same side of such a repeated line before: a copied passage goes whole, and
     a document's own short lines stay. Of each class the first line in order of key and place stays.
-    Documents without repeats have no row; rows alike in key and text count as one document.
+    Documents without repeated lines have no row; rows alike in key and text count as one document.
     """
     docs = docs.where(F.col(text).isNotNull()).withColumn("doc", _document(key, text))
     lines = (docs.select(F.col(key).alias("key"), "doc", F.posexplode(F.split(text, "\n")).alias("place", "line"))
@@ -202,8 +206,11 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edi
     at = F.struct("key", "doc", "place")
     classes = _classes(lines.groupBy("id").agg(F.min(at).alias("first"), F.max(at).alias("last")), links)
     repeats = materialize(lines.select("id", at.alias("at")).join(classes, F.col("id") == F.col("member")).select("at", "class", "kept"))
-    gone = repeats.union(_short_repeats(docs, text, min_chars, repeats)).where(~F.col("at").eqNullSafe(F.col("kept")))
-    return gone.groupBy(F.col("at.doc").alias("doc")).agg(F.array_sort(F.collect_set("at.place")).alias("dropped"))
+    found = repeats.union(_short_repeats(docs, text, min_chars, repeats))
+    again = F.when(~F.col("at").eqNullSafe(F.col("kept")), F.col("at.place"))
+    line = F.struct("at.place", "class", F.col("kept.key").alias("kept_in"))
+    return found.groupBy(F.col("at.doc").alias("doc")).agg(
+        F.array_sort(F.collect_set(again)).alias("dropped"), F.array_sort(F.collect_set(line)).alias("repeats"))
 
 
 def _document(key: str, text: str) -> Column:
@@ -211,14 +218,17 @@ def _document(key: str, text: str) -> Column:
 
 
 def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = 2, min_chars: int = 20) -> DataFrame:
-    """``docs`` without the lines that repeat an earlier one (see ``repeated_lines``), plus ``dropped``.
+    """``docs`` without the lines that repeat an earlier one, plus ``dropped`` and ``repeats`` (see ``repeated_lines``).
 
-    ``dropped`` holds the places of the removed lines, empty if there are none. Null texts stay
-    null. A column called ``dropped`` is replaced; other columns pass through.
+    Both are empty if there are no such lines. Null texts stay null. Columns called ``dropped`` or
+    ``repeats`` are replaced; other columns pass through.
     """
-    gone = repeated_lines(docs, key, text, edits, min_chars).select(F.struct("doc", "dropped").alias("_gone"))
-    out = docs.drop("dropped").withColumn("_doc", _document(key, text))
-    out = out.join(gone, F.col("_doc") == F.col("_gone.doc"), "left")
-    out = out.withColumn("dropped", F.coalesce("_gone.dropped", F.array().cast("array<int>"))).drop("_gone", "_doc")
+    found = repeated_lines(docs, key, text, edits, min_chars).select(F.struct("doc", "dropped", "repeats").alias("_found"))
+    out = docs.drop("dropped", "repeats").withColumn("_doc", _document(key, text))
+    out = out.join(found, F.col("_doc") == F.col("_found.doc"), "left")
+    for name in ("dropped", "repeats"):
+        kind = found.select(f"_found.{name}").schema[0].dataType
+        out = out.withColumn(name, F.coalesce(f"_found.{name}", F.array().cast(kind)))
+    out = out.drop("_found", "_doc")
     left = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("dropped", i))
     return out.withColumn(text, F.when(F.size("dropped") > 0, F.array_join(left, "\n")).otherwise(F.col(text)))

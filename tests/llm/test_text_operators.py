@@ -132,6 +132,18 @@ def test_near_lines_of_the_least_length_repeat(docs):
     assert {r.doc_id: r.dropped for r in lines.dedup_lines(docs(rows)).collect()} == {1: [], 2: [0], 3: [0], 4: []}
 
 
+def test_repeats_name_their_class_and_first_document(spark, tmp_path):
+    one, two = "the first line that several documents hold", "quite another sentence, also in more than one"
+    texts = {1: f"{one}\nShare", 2: f"Share\n{two}", 3: f"{one}!\nShare\n{two}", 4: f"Share\n{two}\nalone in the whole of the table", 5: "Share", 6: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    out = {r.doc_id: r for r in jobs.repeated_document_lines(spark, str(tmp_path)).collect()}
+    assert {i: r.repeated_lines for i, r in out.items()} == {1: [], 2: [], 3: [0, 1, 2], 4: [0, 1], 5: [], 6: []}
+    assert {i: [(x.place, x.kept_in) for x in r.repeats] for i, r in out.items()} == {
+        1: [(0, 1), (1, 1)], 2: [(0, 2), (1, 2)], 3: [(0, 1), (1, 1), (2, 2)], 4: [(0, 2), (1, 2)], 5: [], 6: []}
+    classes = {i: [x["class"] for x in r.repeats] for i, r in out.items()}
+    assert classes[3] == [*classes[1], classes[2][1]] and classes[4] == classes[2] and len({*classes[1], *classes[2]}) == 4
+
+
 # Pieces
 
 @pytest.fixture(scope="module")
