@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +26,15 @@ def long_texts(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def text_pieces(batches: Iterator[pa.RecordBatch], size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``text``, or one row if its text is longer."""
+    for batch in batches:
+        ends = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().cumsum(dtype=np.int64) // size
+        cuts = [*np.flatnonzero(np.diff(ends, prepend=-1)).tolist(), len(batch)]
+        for a, b in zip(cuts, cuts[1:]):
+            yield batch.slice(a, b - a)
+
+
 def word_count(text: Column) -> Column:
     """The number of words in each text; 0 for a null text."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)).cast("long"), F.lit(0))

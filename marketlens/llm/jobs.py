@@ -7,7 +7,10 @@ a checksum of the document's id, so that models can be judged on rows they have
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,13 +18,16 @@ from marketlens.llm import warc
 from marketlens.llm.common import broadcast_if_small, long_texts, sample_each, table, word_count
 from marketlens.llm.hashing import nearest
 from marketlens.llm.language import Profiles, identify, learn_profiles
+from marketlens.llm.lexical import ranked_search
 from marketlens.llm.lines import dedup_lines
 from marketlens.llm.mixing import mix_sources
+from marketlens.llm.passages import cut_repeated_passages
 from marketlens.llm.pieces import Vocabulary, decode, encode, load_vocabulary
 from marketlens.llm.quality import quality_score, train_quality
 from marketlens.llm.sharding import shard_by_bytes
 from marketlens.llm.simhash import near_duplicates
 from marketlens.llm.topk import exact_top_k
+from marketlens.llm.turns import find_faults, plan_repairs, repaired_turns
 from marketlens.llm.vectors import usable_vectors
 from marketlens.session import new_work_dir
 
@@ -151,3 +157,52 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.octet_length("text").alias("bytes"), F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
     placed = shard_by_bytes(docs, 40, F.coalesce("bytes", F.lit(0)) + 16, ["text_crc32", "doc_id"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document an earlier one already says, 13 or more in a row, and a checksum of the rest."""
+    cut = cut_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2(F.coalesce("cut.text", F.lit("")), 256).alias("kept_sha256"), "cut.passages")
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item, to judge what a corpus knows of it."""
+    return ranked_search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), 20)
+
+
+def _checksums(turns: DataFrame) -> DataFrame:
+    """SHA-256 of each conversation's lines ``role:text``, read turn by turn, so that its length doesn't matter."""
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, sha = None, None
+        for batch in batches:
+            found = []
+            for of, role, text in zip(*(batch[c].to_pylist() for c in ("conversation", "role", "text"))):
+                if of != now:
+                    found += [(now, sha.hexdigest())] if sha else []
+                    now, sha = of, sha256()
+                else:
+                    sha.update(b"\n")
+                sha.update(f"{role}:{text}".encode())
+            kind = batch.schema.field("conversation").type
+            yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], kind), pa.array([x for _, x in found], pa.string())], ["of", "sha"])
+        if sha:
+            yield pa.RecordBatch.from_arrays([pa.array([now], kind), pa.array([sha.hexdigest()])], ["of", "sha"])
+
+    kind = turns.schema["conversation"].dataType.simpleString()
+    ordered = turns.select("conversation", "step", "role", "text").repartition("conversation").sortWithinPartitions("conversation", "step")
+    return ordered.mapInArrow(digest, f"of {kind}, sha string")
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What is wrong with each of ``conversations``, its cheapest repair, and a checksum of the repaired turns.
+
+    ``audit`` has one letter for each edit, see ``plan_repairs``. Conversations without turns have no faults and an empty repair.
+    """
+    faults = find_faults(turns)
+    plan = plan_repairs(faults)
+    sums = _checksums(repaired_turns(faults, plan))
+    asked = conversations.select(F.struct(F.col("conv_id").alias("key")).alias("asked")).distinct()
+    found = asked.join(plan, F.col("asked") == F.col("conversation"), "left").join(sums, F.col("asked") == F.col("of"), "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    audit = F.coalesce(F.array_join("edits.edit", ""), F.lit(""))
+    return found.select(F.col("asked.key").alias("conv_id"), *counts, audit.alias("audit"), F.coalesce("sha", F.lit(sha256().hexdigest())).alias("repaired_sha256"))
