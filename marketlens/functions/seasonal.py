@@ -7,7 +7,7 @@ original procedure, with all evaluation windows solved at once in numpy.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -50,6 +50,22 @@ def loess(y: np.ndarray, span: int, jump: int = 1, rw: np.ndarray | None = None)
     return np.interp(np.arange(n), e, val)
 
 
+def _smooth_cycles(y: np.ndarray, period: int, span: int, jump: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """Loess of every cycle-subseries ``y[k::period]`` without robustness weights: the places k and one column for each.
+
+    With fixed weights loess is linear in the series, so one matrix smooths all subseries of the same length.
+    """
+    whole, rest = divmod(len(y), period)
+    for size, places in ((whole + 1, slice(0, rest)), (whole, slice(rest, period))):
+        if size and places.start < places.stop:
+            columns = np.arange(places.start, places.stop) + period * np.arange(size)[:, None]
+            if size <= places.stop - places.start:
+                smoother = np.column_stack([loess(unit, span, jump) for unit in np.eye(size)])
+                yield places, smoother @ y[columns]
+            else:
+                yield places, np.column_stack([loess(sub, span, jump) for sub in y[columns].T])
+
+
 def _moving_average(x: np.ndarray, n: int) -> np.ndarray:
     c = np.cumsum(np.r_[0.0, x])
     return (c[n:] - c[:-n]) / n
@@ -74,7 +90,11 @@ def stl(y: Sequence[float], period: int, seasonal: int = 7, trend: int | None =
         for _ in range(inner):
             detr = y - tr
             cyc = np.empty(n + 2 * p)
-            for k in range(p):
+            if not robust:
+                for places, sm in _smooth_cycles(detr, p, ns, max(1, int(np.ceil(ns / 10)))):
+                    pos = np.arange(places.start, places.stop) + p * np.arange(len(sm) + 2)[:, None]
+                    cyc[pos] = np.vstack([sm[:1], sm, sm[-1:]])
+            for k in range(p if robust else 0):
                 sub = detr[k::p]
                 m = len(sub)
                 if m == 0:

@@ -6,6 +6,8 @@ reading), so each group fits one task; zones spread over the cluster.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -72,3 +74,52 @@ def mstl_decompose(grid: DataFrame, readings: DataFrame) -> DataFrame:
     periods = load_period_detection(readings).select("zone", "periods")
     g = grid.where(F.col("load_filled").isNotNull()).select("zone", "reading_ts", "load_filled").join(periods, "zone")
     return g.groupBy("zone").applyInPandas(_mstl_zone, MSTL_SCHEMA)
+
+
+BACKTEST_SCHEMA = "zone string, window int, reading_ts timestamp_ntz, actual double, naive double, decomposition double"
+DAY = 24
+
+
+def _periods(load: np.ndarray, candidates: Sequence[int] = MSTL_PERIODS, min_acf: float = 0.3, fallback: int = 24) -> list[int]:
+    """The rule of ``load_period_detection`` for the hours known so far."""
+    x = load[~np.isnan(load)]
+    x = x - x.mean()
+    square = (x * x).sum()
+    return [k for k in candidates if k < len(x) / 2 and square and (x[:-k] * x[k:]).sum() / square > min_acf] or [fallback]
+
+
+def decomposition_forecast(filled: np.ndarray, periods: Sequence[int], hours: int) -> np.ndarray:
+    """The last trend value carried forward, plus each seasonal part as it was one period before."""
+    seasonals, trend, _ = mstl(filled, periods)
+    ahead = np.arange(hours)
+    return trend[-1] + sum((s[len(s) - p + ahead % p] for p, s in seasonals.items()), np.zeros(hours))
+
+
+def load_forecast_days(grid: DataFrame, days: int = 15, min_hours: int = 48) -> DataFrame:
+    """A day-ahead forecast for each whole day from ``days`` days before each zone's last date on, beside the load.
+
+    ``naive`` repeats the last known hour; ``decomposition`` is refitted for every window on all hours before it. Zones with under
+    ``min_hours`` measured hours before the first window have no rows. A zone's calendar fits one task; zones spread over all.
+    """
+    def backtest(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("reading_ts", ignore_index=True)
+        load, filled = (pdf[c].to_numpy(dtype=float) for c in ("load_mw", "load_filled"))
+        cut = int((pdf["reading_ts"] < pdf["reading_ts"].iloc[-1].normalize() - pd.Timedelta(days=days)).sum())
+        windows = (len(pdf) - cut) // DAY if np.count_nonzero(~np.isnan(load[:cut])) >= min_hours else 0
+        found = pdf.iloc[cut:cut + DAY * windows][["zone", "reading_ts", "load_mw"]].rename(columns={"load_mw": "actual"})
+        starts = cut + DAY * np.arange(windows)
+        ahead = [decomposition_forecast(filled[:at], _periods(load[:at]), DAY) for at in starts]
+        return found.assign(window=np.repeat(np.arange(windows), DAY), naive=np.repeat(filled[starts - 1], DAY),
+                            decomposition=np.concatenate([np.empty(0), *ahead]))[["zone", "window", "reading_ts", "actual", "naive", "decomposition"]]
+
+    return grid.groupBy("zone").applyInPandas(backtest, BACKTEST_SCHEMA)
+
+
+def load_forecast_backtest(forecasts: DataFrame) -> DataFrame:
+    """The errors of both forecasts of ``load_forecast_days`` per zone, over the hours with a measured load."""
+    actual, errors = F.col("actual"), []
+    for name in ("naive", "decomposition"):
+        off = F.when(actual.isNotNull(), F.col(name) - actual)
+        errors += [F.avg(F.abs(off)).alias(f"{name}_mae"), F.sqrt(F.avg(off * off)).alias(f"{name}_rmse"),
+                   (100 * F.avg(F.abs(F.try_divide(off, actual)))).alias(f"{name}_mape")]
+    return forecasts.groupBy("zone").agg(F.count_distinct("window").cast("int").alias("windows"), F.count("actual").alias("hours"), *errors)

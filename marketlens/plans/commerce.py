@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import churn, customers, initiatives, products, quality, rfm, sales, scores, trends
+from marketlens.operators import baskets, churn, cohorts, customers, initiatives, products, quality, rfm, sales, scores, trends
 from marketlens.sources.tables import Tables
 
 
@@ -362,3 +362,17 @@ def acquisition_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return trends.formatted_kpis(t.purchases, t.customers, t.products)
+
+
+def cross_sell_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.cross_sell_products(Tables(spark, data_dir).purchases)
+
+
+def repeat_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return cohorts.repeat_purchase_cohorts(t.customers, t.purchases)
+
+
+def campaign_segment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return cohorts.campaign_segment_lift(t.marketing_campaigns, t.customers, t.purchases)

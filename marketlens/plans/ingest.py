@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.amounts import derived_amount
 from marketlens.functions.ranking import materialize
-from marketlens.sources.files import read_csv, write_parquet
+from marketlens.sources.files import read_csv, read_documents, write_parquet
 from marketlens.sources.tables import SCHEMAS
 
 SHOP_TABLES = {"customers": True, "products": True, "purchases": True, "marketing_campaigns": False,
@@ -37,3 +37,8 @@ def commerce_ingest(spark: SparkSession, source_dir: str, out_dir: str) -> DataF
         write_parquet(table.dropDuplicates(), target)
         rows.append((name, rows_read, spark.read.parquet(target).count()))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
+
+
+def document_folder_ingest(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+    """Write a folder of text files as a documents table under ``out_dir`` and return it: file_name, text, bytes."""
+    return spark.read.parquet(write_parquet(read_documents(spark, source_dir), out_dir))

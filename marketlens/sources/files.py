@@ -7,6 +7,8 @@ inside a quoted field is doubled, and such a field may hold commas and line brea
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,9 +52,18 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType, limit:
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One (filename, text) row per file of a folder, read whole as UTF-8 text."""
-    df = spark.read.option("wholetext", True).text(path)
-    return df.select(F.col("_metadata.file_name").alias("filename"), F.col("value").alias("text"))
+    """One row per file of a folder: its name, its whole content as text, and its size in bytes.
+
+    Files are read as bytes and taken for UTF-8 unchanged, so a byte order mark, CR LF and blanks at either end stay.
+    Spark packs small files into tasks; a file of any length is one row, up to its limit of 2 GB. It passes over
+    empty files, so those are added from the list of files that it keeps of the folder.
+    """
+    place = F.regexp_replace("path", r"^[a-zA-Z0-9+.-]+:(//[^/]*)?", "")
+    files = spark.read.format("binaryFile").load(path)
+    found = files.select(place.alias("path"), F.col("content").cast("string").alias("text"), F.col("length").alias("bytes"))
+    listed = spark.createDataFrame([(unquote(urlparse(name).path),) for name in files.inputFiles()], "path string")
+    empty = listed.join(files.select(place.alias("path")), "path", "left_anti").select("path", F.lit("").alias("text"), F.lit(0).cast("long").alias("bytes"))
+    return found.union(empty).select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "text", "bytes")
 
 
 def write_csv(df: DataFrame, path: str) -> str:

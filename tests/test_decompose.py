@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
+from oracle import data_dir
 
+from marketlens.functions import seasonal
 from marketlens.functions.seasonal import loess, mstl, stl
+from marketlens.operators import decompose
 from marketlens.plans import load as plans
 
 
@@ -49,3 +53,36 @@ def test_zone_decompositions_add_up(spark, sf001):
     parts = m[[c for c in m.columns if c.startswith("seasonal_")]].fillna(0).sum(axis=1)
     assert np.allclose(m.trend + parts + m.remainder, m.observed, rtol=1e-9)
     assert m["seasonal_24"].notna().all()
+
+
+def test_matrix_smoothing_of_cycles_matches_each_alone():
+    y = np.random.default_rng(0).normal(size=61)
+    for period, span in ((24, 7), (7, 11), (50, 7), (3, 15)):
+        found = np.full((-(-len(y) // period), period), np.nan)
+        for places, columns in seasonal._smooth_cycles(y, period, span, 2):
+            found[:len(columns), places] = columns
+        for k in range(period):
+            one = seasonal.loess(y[k::period], span, 2)
+            assert np.allclose(found[:len(one), k], one)
+
+
+def test_load_backtest_beats_naive_and_reads_no_later_hour(spark):
+    folder = data_dir("sf0.01")
+    out = plans.load_forecast_backtest(spark, folder).collect()
+    assert out and np.mean([r.decomposition_mae for r in out]) < np.mean([r.naive_mae for r in out])
+    hours = pd.date_range("2024-03-01", periods=24 * 40 + 5, freq="h")
+    load = 100 + 10 * np.sin(np.arange(len(hours)) * 2 * np.pi / 24) + np.random.default_rng(1).normal(size=len(hours))
+
+    def days(values):
+        rows = pd.DataFrame({"zone": "z", "reading_ts": hours, "load_mw": values, "load_filled": values})
+        grid = spark.createDataFrame(rows.sample(frac=1, random_state=2), "zone string, reading_ts timestamp_ntz, load_mw double, load_filled double")
+        return decompose.load_forecast_days(grid).toPandas().sort_values("reading_ts", ignore_index=True)
+
+    before, late = days(load), load.copy()
+    late[-24 * 5:] += 1000
+    after = days(late)
+    assert before["window"].nunique() == 15 and len(before) == 360
+    known = before["reading_ts"] < hours[-24 * 5] - pd.Timedelta(hours=23)
+    assert np.allclose(before[known][["naive", "decomposition"]], after[known][["naive", "decomposition"]])
+    assert days(load).iloc[:24]["naive"].nunique() == 1
+    assert decompose.load_forecast_days(spark.createDataFrame([("z", hours[0].to_pydatetime(), 1.0, 1.0)], "zone string, reading_ts timestamp_ntz, load_mw double, load_filled double")).count() == 0

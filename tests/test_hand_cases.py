@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from marketlens.functions.calendar import calendar_features
+from marketlens.functions.calendar import calendar_features, named_period
 from marketlens.operators import churn, frames, initiatives, rfm, scores, series
 from marketlens.sources.tables import SCHEMAS
 
@@ -74,6 +74,18 @@ def test_calendar_of_a_year_end_monday(spark):
     assert (r.day_of_week, r.week_of_year, r.day_name) == (0, 1, "Monday")
 
 
+def test_partial_dates_name_their_whole_period(spark):
+    day = dt.datetime
+    assert named_period("2024") == (day(2024, 1, 1), day(2025, 1, 1)) and named_period("2024-12") == (day(2024, 12, 1), day(2025, 1, 1))
+    assert named_period("2024-02-29") == (day(2024, 2, 29), day(2024, 3, 1)) and named_period("2024-12-31T23")[1] == day(2025, 1, 1)
+    with pytest.raises(ValueError):
+        named_period("2024-1")
+    hours = [day(2024, 11, 30, 23), day(2024, 12, 1), day(2024, 12, 31, 23), day(2025, 1, 1), None]
+    df = spark.createDataFrame([(h,) for h in hours], "ts timestamp_ntz")
+    assert sorted(r.ts for r in series.slice_time(df, "ts", "2024-12", "2024").collect()) == hours[1:3]
+    assert series.slice_time(df, "ts", end="2024-11-30 23").count() == 1
+
+
 def test_budget_skips_and_carries_on(spark):
     rows = [(1, "o", 60, 3.0, 1), (2, "o", 50, 2.0, 1), (3, "o", 40, 1.0, 1)]
     df = spark.createDataFrame(rows, "initiative_id long, owner string, required_investment long, expected_roi double, "
