@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +44,29 @@ def test_copies_with_short_lines_go_whole(spark):
     assert kept[3].split() == ["Own.", "Mine"]
 
 
+def test_near_copies_go_whole_and_shared_footers_stay(spark):
+    line = lambda doc, i: " ".join(f"w{random.Random(1000 * doc + i + j / 10).randrange(10 ** 6)}" for j in range(8))
+    footer = [line(999, i) for i in range(6)]
+    texts = {doc: [line(doc, i) for i in range(40)] for doc in range(30)}
+    texts |= {100 + doc: [*lines[:doc], lines[doc].replace("w", "other", 1), *lines[doc + 1:]] for doc, lines in texts.items()}
+    texts |= {200 + doc: [*(line(200 + doc, i) for i in range(4)), *footer] for doc in range(10)}
+    docs = spark.createDataFrame([(i, "\n".join(t), "a", "en", 1) for i, t in texts.items()], SCHEMA)
+    kept = {r.doc_id: r.text.split("\n") for r in pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert kept.keys() == {*range(30), *range(200, 210)}
+    assert all(kept[i] == texts[i] for i in [*range(30), 200]) and all(kept[i] == texts[i][:4] for i in range(201, 210))
+
+
+def test_any_column_name_passes_through(spark):
+    names = ["gone", "again", "_found", "found", "mix", "dropped", "repeats", "rest", "time", "before", "a.b"]
+    text = "the cat and the dog ran over the hill with their friends"
+    docs = spark.createDataFrame([(i, f"{text} {_text(i % 2)}", "a", "en", 1) for i in (1, 2, 3, 3)], SCHEMA)
+    docs = docs.select("*", *[F.lit(n).alias(n) for n in names])
+    for _, stage in pipeline.STAGES[:4]:
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns
+        assert {tuple(r)[5:] for r in out.collect()} == {tuple(names)}
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.01"])
 def test_whole_pipeline(spark, odd, name):
     folder = odd.removesuffix("odd") + name
