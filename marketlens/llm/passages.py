@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.ranking import materialize
-from marketlens.llm.common import text_pieces
+from marketlens.llm.common import shuffles_freed, text_pieces
 
 WINDOW = 13
 BLOCK = (WINDOW + 1) // 2  # the longest block that lies whole within any window, wherever its document's blocks begin
@@ -67,7 +67,7 @@ def _over_words(docs: DataFrame, find: Callable[..., list[np.ndarray]], schema:
 
 
 def _anchor_hits(docs: DataFrame) -> DataFrame:
-    """The runs that hit an earlier document's block, and those blocks: ``at`` and the list ``anchors``."""
+    """The runs of each document that hit an earlier one's block, and its ``blocks`` that later ones hit: ``at``, two lists."""
     def runs(docs, words, row, place):
         found, start = _anchors(words, row)
         return [found, docs["at"].to_numpy()[row[start]]]
@@ -80,8 +80,9 @@ def _anchor_hits(docs: DataFrame) -> DataFrame:
     texts = docs.select("at", F.col("text").cast("binary"))
     index = _over_words(texts, blocks, "anchor long, at long").groupBy("anchor").agg(F.min("at").alias("first"))
     hits = _over_words(texts, runs, "anchor long, at long").join(index.hint("shuffle_hash"), "anchor").where("first < at")
-    held = hits.groupBy("anchor", "first").agg(F.lit(0)).select(F.col("first").alias("at"), "anchor")
-    return materialize(hits.select("at", "anchor").union(held).groupBy("at").agg(F.collect_set("anchor").alias("anchors")))
+    sides = hits.select("anchor", F.explode(F.array(F.struct("at", F.lit(True).alias("hit")), F.struct(F.col("first").alias("at"), F.lit(False).alias("hit")))).alias("side"))
+    anchor = lambda side: F.collect_set(F.when(side, F.col("anchor").bitwiseAND(MARKS).cast("int")))
+    return materialize(sides.groupBy("side.at").agg(anchor(F.col("side.hit")).alias("hits"), anchor(~F.col("side.hit")).alias("blocks")))
 
 
 def _repeated_windows(docs: DataFrame, hits: DataFrame) -> DataFrame:
@@ -102,10 +103,12 @@ def _repeated_windows(docs: DataFrame, hits: DataFrame) -> DataFrame:
         start = start[near]
         return [a[near], b[near], docs["at"].to_numpy()[row[start]], docs["doc"].to_numpy()[row[start]], place[start]]
 
-    near = docs.join(hits, "at").select("at", "doc", F.col("text").cast("binary"), "anchors")
-    windows = _over_words(near, around, "a long, b int, at long, doc long, start int")
-    first = windows.groupBy("a", "b").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last").drop("last")
-    again = windows.join(first, ["a", "b"]).where("first < at")
+    near = docs.join(hits, "at").withColumn("text", F.col("text").cast("binary"))
+    columns = [*docs.columns]  # all of them, though ``around`` reads three: so Spark shuffles the texts once for this join and the last
+    windows = [_over_words(near.select(*columns, anchors.alias("anchors")), around, "a long, b int, at long, doc int, start int")
+               for anchors in (F.concat("hits", "blocks"), F.col("hits"))]
+    first = windows[0].groupBy("a", "b").agg(F.min("at").alias("first"))
+    again = windows[1].join(first.hint("shuffle_hash"), ["a", "b"]).where("first < at")
     return again.groupBy("at").agg(F.collect_set(F.struct("start", "first", "doc")).alias("windows"))
 
 
@@ -142,11 +145,13 @@ def cut_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
     from each other. Documents without a key come last, in the order of a hash of their texts. A column called ``cut``
     is replaced; other columns pass through.
     """
-    late = F.lit((1 << 63) - 1) - F.pmod(F.xxhash64(text), F.lit(1 << 40))
+    late = F.lit((1 << 63) - 1) - F.xxhash64(text).bitwiseAND(F.lit((1 << 40) - 1))
     rest = [c for c in docs.columns if c not in ("cut", text)]
-    docs = docs.select(F.coalesce(F.col(key).cast("long"), late).alias("at"), F.xxhash64(text).alias("doc"),
+    docs = docs.select(F.coalesce(F.col(key).cast("long"), late).alias("at"), F.hash(text).alias("doc"),
                        F.col(text).alias("text"), F.struct(*rest).alias("row"))
-    windows = _repeated_windows(docs, _anchor_hits(docs))
+    with shuffles_freed(docs.sparkSession):  # the first pass shuffles most; the second needs only its hits
+        hits = _anchor_hits(docs)
+    windows = _repeated_windows(docs, hits)
     own = F.filter("windows", lambda w: w["doc"] == F.col("doc"))
     out = docs.join(windows, "at", "left").withColumn("cut", F.pandas_udf(_cut, CUT)(F.col("text").cast("binary"), own["start"], own["first"]))
     return out.select("row.*", F.col("text").alias(text), "cut")
