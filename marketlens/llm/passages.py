@@ -86,7 +86,10 @@ def _anchor_hits(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_windows(docs: DataFrame, hits: DataFrame) -> DataFrame:
-    """For each place in ``docs``, the starts of windows that an earlier document holds too: ``at``, ``windows``."""
+    """For each ``at`` the ``windows`` that an earlier document holds too: the ``first`` such one, and ``place``.
+
+    ``place`` has the hash of the window's text in its upper half, as texts may share a key, and its first word in the lower.
+    """
     def mark(anchors, row):
         return (anchors.astype(np.uint64) + row.astype(np.uint64) * np.uint64(MULTIPLIERS[1]) & np.uint64(MARKS)).astype(np.int64)
 
@@ -101,15 +104,16 @@ def _repeated_windows(docs: DataFrame, hits: DataFrame) -> DataFrame:
         (a, start), (b, _) = (run_hashes(words, row, WINDOW, m) for m in MULTIPLIERS)
         near = hits[start + WINDOW - BLOCK + 1] > hits[start]  # one of the runs within the window hits
         start = start[near]
-        return [a[near], b[near], docs["at"].to_numpy()[row[start]], docs["doc"].to_numpy()[row[start]], place[start]]
+        text = docs["doc"].to_numpy()[row[start]].astype(np.int64)
+        return [a[near], b[near], docs["at"].to_numpy()[row[start]], text << 32 | place[start]]  # one number shuffles smaller than two
 
     near = docs.join(hits, "at").withColumn("text", F.col("text").cast("binary"))
     columns = [*docs.columns]  # all of them, though ``around`` reads three: so Spark shuffles the texts once for this join and the last
-    windows = [_over_words(near.select(*columns, anchors.alias("anchors")), around, "a long, b int, at long, doc int, start int")
+    windows = [_over_words(near.select(*columns, anchors.alias("anchors")), around, "a long, b int, at long, place long")
                for anchors in (F.concat("hits", "blocks"), F.col("hits"))]
     first = windows[0].groupBy("a", "b").agg(F.min("at").alias("first"))
     again = windows[1].join(first.hint("shuffle_hash"), ["a", "b"]).where("first < at")
-    return again.groupBy("at").agg(F.collect_set(F.struct("start", "first", "doc")).alias("windows"))
+    return again.groupBy("at").agg(F.collect_set(F.struct("place", "first")).alias("windows"))
 
 
 CUT = "text string, n_words long, n_removed long, passages array<struct<start: int, words: int, first_in: long>>"
@@ -121,6 +125,7 @@ def _cut(text: pd.Series, starts: pd.Series, firsts: pd.Series) -> pd.DataFrame:
         words = text.split() if text else []
         gone, passages = np.zeros(len(words), bool), []
         if start is not None and len(start):
+            start = start & 0xFFFFFFFF
             order = np.argsort(start)
             start, first = start[order], first[order]
             heads = np.flatnonzero((np.diff(start, prepend=-2) != 1) | (np.diff(first, prepend=first[0]) != 0))
@@ -152,6 +157,6 @@ def cut_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
     with shuffles_freed(docs.sparkSession):  # the first pass shuffles most; the second needs only its hits
         hits = _anchor_hits(docs)
     windows = _repeated_windows(docs, hits)
-    own = F.filter("windows", lambda w: w["doc"] == F.col("doc"))
-    out = docs.join(windows, "at", "left").withColumn("cut", F.pandas_udf(_cut, CUT)(F.col("text").cast("binary"), own["start"], own["first"]))
+    own = F.filter("windows", lambda w: F.shiftright(w["place"], 32) == F.col("doc"))
+    out = docs.join(windows, "at", "left").withColumn("cut", F.pandas_udf(_cut, CUT)(F.col("text").cast("binary"), own["place"], own["first"]))
     return out.select("row.*", F.col("text").alias(text), "cut")
