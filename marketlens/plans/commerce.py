@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import baskets, churn, cohorts, customers, initiatives, products, quality, rfm, sales, scores, trends
+from marketlens.operators import baskets, churn, cohorts, customers, initiatives, lapses, products, quality, rfm, sales, scores, stock, trends
 from marketlens.sources.tables import Tables
 
 
@@ -376,3 +376,12 @@ def repeat_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_segment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return cohorts.campaign_segment_lift(t.marketing_campaigns, t.customers, t.purchases)
+
+
+def churn_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lapses.churn_walk_forward(Tables(spark, data_dir).purchases)
+
+
+def product_stock_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return stock.product_stock_forecast(t.products, t.purchases)
