@@ -4,8 +4,7 @@ The job keeps each customer's runs of purchases (see ``marketlens.operators.laps
 its own and merged with those known; the outcome is written as a new snapshot in a folder of its own. Merging the same
 sales twice changes nothing, so a batch repeated after a failure is harmless, and a sale may be late by any time.
 
-A snapshot holds a few short rows for each customer, however many sales there were. Readers use the newest complete one.
-The job removes snapshots that it wrote itself since its start, once ``KEPT`` newer ones stand.
+A snapshot holds a few short rows for each customer, however many sales there were.
 """
 
 from __future__ import annotations
@@ -15,32 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators.lapses import lapses, merged_runs, purchase_runs
 from marketlens.sources.tables import SCHEMAS
+from marketlens.streaming.snapshots import read_latest, write_next
 
-KEPT = 3
 RUNS = "customer_id bigint, first_purchase timestamp_ntz, last_purchase timestamp_ntz"
 
 
-def _snapshots(spark: SparkSession, table_dir: str) -> dict[int, bool]:
-    """The snapshots in a folder by number, and whether each is complete."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(table_dir)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(folder):
-        return {}
-    found = [f.getPath() for f in files.listStatus(folder) if f.getPath().getName().startswith("runs-")]
-    return {int(p.getName()[5:]): files.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")) for p in found}
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-
-
-def _known_runs(spark: SparkSession, table_dir: str) -> DataFrame:
-    complete = [number for number, done in _snapshots(spark, table_dir).items() if done]
-    return spark.read.schema(RUNS).parquet(f"{table_dir}/runs-{max(complete)}") if complete else spark.createDataFrame([], RUNS)
-
-
 def stream_churn_alerts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                         files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Keep the alerts in ``table_dir`` current as purchase files arrive in ``source_dir``; read them with ``read_churn_alerts``."""
@@ -48,13 +26,8 @@ def stream_churn_alerts(spark: SparkSession, source_dir: str, table_dir: str, ch
     written: list[str] = []
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        runs = merged_runs(_known_runs(session, table_dir).unionByName(purchase_runs(batch)))
-        path = f"{table_dir}/runs-{max(_snapshots(session, table_dir), default=-1) + 1}"
-        runs.write.mode("errorifexists").parquet(path)
-        written.append(path)
-        while len(written) > KEPT:
-            _remove(session, written.pop(0))
+        known = read_latest(batch.sparkSession, table_dir, "runs", RUNS)
+        write_next(merged_runs(known.unionByName(purchase_runs(batch))), table_dir, "runs", written)
 
     writer = purchases.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
@@ -63,4 +36,4 @@ def stream_churn_alerts(spark: SparkSession, source_dir: str, table_dir: str, ch
 
 def read_churn_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
     """A row per lapse up to the latest sale: customer_id, last_purchase, alert_at, returned_at (null while it lasts), days_away."""
-    return lapses(_known_runs(spark, table_dir))
+    return lapses(read_latest(spark, table_dir, "runs", RUNS))

@@ -6,10 +6,10 @@ without losing or repeating output:
 * ``stream_document_chunks`` heads and chunks each new upload and appends the chunks to a
   file sink, whose commit log gives exactly-once output. It keeps no state.
 * ``stream_sales_refresh`` keeps daily revenue, orders and mean order current, however late a
-  sale arrives. Every micro-batch stores its rows by sale day and works out anew only the days
-  it touched. Nothing is ever overwritten: stored rows count once however often they are
-  stored, and of a day's totals the latest are valid, so a repeated batch changes nothing
-  and readers never find the table missing.
+  sale arrives. Every micro-batch stores its rows by month of sale and works out anew only the days
+  it touched. Stored rows count once however often they are stored, so a repeated batch changes
+  nothing. Whenever ``MERGED`` stored batches are complete they are written as one, and so are as many of
+  those, so a month's sales stay in a few files however many batches there were.
 """
 
 from __future__ import annotations
@@ -22,8 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlens.functions.amounts import sale_amount
 from marketlens.operators.text import document_chunks
 from marketlens.sources.tables import SCHEMAS
+from marketlens.streaming.snapshots import read_latest, remove_folder, write_next, written_folders
 
-SALE_DAY = T.StructField("sale_date", T.DateType())
+STORED = T.StructType([*SCHEMAS["purchases"].fields, T.StructField("batches", T.StringType()), T.StructField("sale_month", T.DateType())])
+DAYS = "sale_date date, revenue decimal(18,2), orders bigint, amounts bigint"
+MERGED = 8
 
 
 def stream_document_chunks(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
@@ -44,6 +47,21 @@ def daily_totals(sales: DataFrame) -> DataFrame:
         F.count("amount").alias("amounts"))
 
 
+def stored_batches(spark: SparkSession, sales_dir: str) -> list[tuple[int, int]]:
+    """The complete stored stretches of batches, first and last, that together hold each batch once."""
+    stretches = [tuple(map(int, name.split("-"))) for name, done in written_folders(spark, sales_dir, "batches=").items() if done]
+    chosen: list[tuple[int, int]] = []
+    for first, last in sorted(stretches, key=lambda s: (s[0], -s[1])):
+        if not chosen or first > chosen[-1][1]:
+            chosen.append((first, last))
+    return chosen
+
+
+def _stored_sales(spark: SparkSession, sales_dir: str, since: int = 0) -> DataFrame:
+    names = [f"{first}-{last}" for first, last in stored_batches(spark, sales_dir) if first >= since]
+    return spark.read.schema(STORED).parquet(sales_dir).where(F.col("batches").isin(names)).drop("batches")
+
+
 def stream_sales_refresh(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                          files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Keep the daily sales in ``table_dir`` current as purchase files arrive in ``source_dir``.
@@ -52,17 +70,33 @@ def stream_sales_refresh(spark: SparkSession, source_dir: str, table_dir: str, c
     """
     purchases = (spark.readStream.schema(SCHEMAS["purchases"]).option("maxFilesPerTrigger", files_per_batch)
                  .parquet(source_dir))
-    stored = T.StructType([*SCHEMAS["purchases"].fields, SALE_DAY])
+    sales_dir = f"{table_dir}/sales"
+    stored: list[tuple[int, int]] = []
+    snapshots: list[str] = []
+
+    def store(sales: DataFrame, first: int, last: int) -> None:
+        (sales.hint("rebalance", "sale_month").write.mode("append").partitionBy("sale_month")
+         .parquet(f"{sales_dir}/batches={first}-{last}"))
+        for old in [s for s in stored if first <= s[0] and s[1] <= last and s != (first, last)]:
+            remove_folder(sales.sparkSession, f"{sales_dir}/batches={old[0]}-{old[1]}")
+            stored.remove(old)
+        stored.append((first, last))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        sales = batch.withColumn("sale_date", F.to_date("transaction_date")).where(F.col("sale_date").isNotNull())
-        (sales.hint("rebalance", "sale_date").write.mode("append").partitionBy("sale_date")
-         .parquet(f"{table_dir}/sales"))
-        touched = F.broadcast(sales.select("sale_date").distinct())  # one row per day
-        known = session.read.schema(stored).parquet(f"{table_dir}/sales")
-        totals = daily_totals(known.join(touched, "sale_date", "left_semi"))
-        totals.withColumn("version", F.lit(batch_id).cast("long")).coalesce(1).write.mode("append").parquet(f"{table_dir}/days")
+        sales = batch.where(F.col("transaction_date").isNotNull()).withColumn("sale_month", F.to_date(F.date_trunc("month", "transaction_date")))
+        store(sales, batch_id, batch_id)
+        day = F.to_date("transaction_date").alias("sale_date")
+        touched = F.broadcast(sales.select("sale_month", day).distinct())  # one row per day
+        known = _stored_sales(session, sales_dir).select("*", day)
+        totals = daily_totals(known.join(touched, ["sale_month", "sale_date"], "left_semi"))
+        days = read_latest(session, table_dir, "days", DAYS).join(touched, "sale_date", "left_anti").unionByName(totals)
+        write_next(days.coalesce(1), table_dir, "days", snapshots)
+        width = MERGED
+        while (batch_id + 1) % width == 0:
+            first = batch_id + 1 - width
+            store(_stored_sales(session, sales_dir, first).distinct(), first, batch_id)
+            width *= MERGED
 
     writer = purchases.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
@@ -71,10 +105,8 @@ def stream_sales_refresh(spark: SparkSession, source_dir: str, table_dir: str, c
 
 def read_daily_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest totals of every sale day: sale_date, revenue, orders and avg_order."""
-    latest = spark.read.parquet(f"{table_dir}/days").groupBy("sale_date").agg(
-        F.max_by(F.struct("revenue", "orders", "amounts"), "version").alias("day"))
-    return latest.select("sale_date", "day.revenue", "day.orders", F.try_divide(
-        F.col("day.revenue").cast("double"), F.col("day.amounts").cast("double")).alias("avg_order"))
+    return read_latest(spark, table_dir, "days", DAYS).select("sale_date", "revenue", "orders", F.try_divide(
+        F.col("revenue").cast("double"), F.col("amounts").cast("double")).alias("avg_order"))
 
 
 def read_chunks(spark: SparkSession, sink_dir: str) -> DataFrame:
