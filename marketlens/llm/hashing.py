@@ -111,7 +111,7 @@ def nearest(queries: DataFrame, rows: DataFrame, k: int, sample: int = 8192, bit
         return block
 
     asked = queries.select("id", "v", F.lit(0).alias("first_slice"))
-    run = lambda q, radius: best_of(search_blocks(q, rows, slices, F.lit(slices - 1), search(radius)), k)
+    run = lambda q, radius: best_of(search_blocks(q, rows, F.lit(slices - 1), search(radius)), k)
     found = written(run(asked, learned.radius))
     enough = found.where(F.col("rank") == k).select(F.col("query_id").alias("done"))
     short = written(asked.join(enough, asked.id == enough.done, "left_anti"))

@@ -82,11 +82,11 @@ def exact_top_k(queries: DataFrame, rows: DataFrame, k: int, sample: int = 4096)
 
     queries = queries.withColumn("length", length)
     first = queries.select("*", F.lit(float("-inf")).alias("beat"), F.lit(0).alias("first_slice"))
-    found = written(best_of(search_blocks(first, rows, 1, F.lit(0), search), k).select("query_id", "vec_id", "score"))
+    found = written(best_of(search_blocks(first, rows, F.lit(0), search), k).select("query_id", "vec_id", "score"))
     if len(longest) > 1:
         beat = found.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
         rest = queries.join(beat, queries.id == beat.query_id, "left").select(
             "id", "v", "length", F.coalesce("least", F.lit(float("-inf"))).alias("beat"), F.lit(1).alias("first_slice"))
         reach = F.size(F.filter(F.lit(longest), lambda m: m * F.col("length") * (1 + 1e-9) >= F.col("beat"))) - 1
-        found = found.union(search_blocks(rest, rows, len(longest), reach, search))
+        found = found.union(search_blocks(rest, rows, reach, search))
     return best_of(found, k).select("query_id", "rank", "vec_id", "score")

@@ -42,18 +42,38 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1) if len(vectors) else np.empty((0, 0))
 
 
-def search_blocks(queries: DataFrame, rows: DataFrame, slices: int, last_slice: Column,
-                  search: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+def query_blocks(queries: DataFrame, last_slice: Column) -> DataFrame:
+    """Queries with their ``last_slice`` and a ``block`` of about ``QUERY_BLOCK`` queries that reach about equally far.
+
+    Reaches are told apart by their power of two, so a block's furthest query asks for at most twice the slices of its nearest.
+    """
+    queries = queries.withColumn("last_slice", last_slice.cast("int")).where(F.col("last_slice") >= F.col("first_slice"))
+    queries = queries.withColumn("band", F.length(F.bin("last_slice")))
+    first, blocks = 0, F.lit(0)
+    for r in queries.groupBy("band").count().orderBy("band").collect():  # at most 32 bands
+        parts = -(-r["count"] // QUERY_BLOCK)
+        blocks = F.when(F.col("band") == r.band, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int") + first).otherwise(blocks)
+        first += parts
+    return queries.withColumn("block", blocks).drop("band")
+
+
+def offered_rows(queries: DataFrame, rows: DataFrame) -> DataFrame:
+    """A copy of each row for every block of queries that reaches its slice; slices out of reach are not copied."""
+    reach = queries.groupBy("block").agg(F.min("first_slice").alias("first"), F.max("last_slice").alias("last"))
+    wanted = reach.select("block", F.explode(F.sequence("first", "last")).alias("slice")).groupBy("slice").agg(F.collect_list("block").alias("blocks"))
+    own = [F.col(c).alias(c) for c in rows.columns]  # queries may be some of the same rows
+    return rows.join(wanted, "slice").select(*own, F.explode("blocks").alias("block"))
+
+
+def search_blocks(queries: DataFrame, rows: DataFrame, last_slice: Column, search: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
     """Run ``search`` on every block of queries with every slice of rows it needs.
 
     ``rows`` have a column ``slice``; a query needs the slices from its ``first_slice`` to ``last_slice``. One call
     holds at most about ``QUERY_BLOCK`` queries and one slice, whatever the tables' sizes.
     """
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    asked = queries.where(last_slice >= F.col("first_slice")).select("*", F.explode(F.sequence("first_slice", last_slice)).alias("slice"))
-    offered = rows.where(F.col("slice") < slices).select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    return asked.groupBy("block", "slice").cogroup(offered.groupBy("block", "slice")).applyInArrow(search, RESULT)
+    queries = query_blocks(queries, last_slice)
+    asked = queries.select("*", F.explode(F.sequence("first_slice", "last_slice")).alias("slice"))
+    return asked.groupBy("block", "slice").cogroup(offered_rows(queries, rows).groupBy("block", "slice")).applyInArrow(search, RESULT)
 
 
 def best_of(found: DataFrame, k: int) -> DataFrame:

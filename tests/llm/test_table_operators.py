@@ -150,3 +150,13 @@ def test_member_is_ordinary_gzip():
     data = b"some record" * 100
     assert gzip.decompress(warc.member(data)) == data
     assert zlib.decompressobj(31).decompress(warc.member(data) * 2) == data
+
+
+def test_rows_are_copied_only_to_queries_that_reach_them(spark, monkeypatch):
+    """Of 64 slices, most queries reach one; a single far one gets a block of its own."""
+    monkeypatch.setattr(vectors, "QUERY_BLOCK", 10)
+    queries = spark.range(101).select("id", F.lit(0).alias("first_slice"), F.when(F.col("id") == 100, 40).otherwise(0).alias("reach"))
+    asked = vectors.query_blocks(queries, F.col("reach"))
+    rows = spark.range(6400).select((F.col("id") % 64).cast("int").alias("slice"), F.lit("x").alias("v"))
+    copies = {r.slice: r["count"] for r in vectors.offered_rows(asked, rows).groupBy("slice").count().collect()}
+    assert asked.count() == 101 and copies == {0: 1100, **{s: 100 for s in range(1, 41)}}
