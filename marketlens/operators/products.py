@@ -452,19 +452,31 @@ SELECT category, count(*) AS products, avg(m) AS mean_daily_units, avg(sd) AS st
 def campaign_impact(campaigns: DataFrame, purchases: DataFrame) -> DataFrame:
     """Revenue, orders and customers of sales inside each campaign's dates.
 
-    The range condition becomes an equi-join on the day: campaigns are expanded to one row
-    per covered day, and sales are summed per (day, customer) before the join.
+    A customer counts once for a campaign: on the first day of sales to them since its start, which is the day whose
+    previous sale to them came before the start. So sales are summed by day and day of the previous sale, and campaigns
+    meet these sums, whose number is bounded by the calendar, and never the customers themselves.
     """
     s = distinct_sales(purchases).where(F.col("transaction_date").isNotNull())
     per_day = s.groupBy(F.to_date("transaction_date").alias("day"), "customer_id").agg(
         F.sum("amount").alias("rev"), F.count(F.lit(1)).alias("n"))
+    earlier = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    sums = per_day.withColumn("since", F.date_add(earlier, 1)).groupBy("day", "since").agg(
+        F.sum("rev").alias("rev"), F.sum("n").alias("n"), F.count("customer_id").alias("new"))
     c = campaigns.where(F.col("end_date").isNotNull() & F.col("start_date").isNotNull()
                         & (F.col("end_date") >= F.col("start_date")))
-    days = c.select("campaign_id", F.explode(F.sequence("start_date", "end_date")).alias("day"))
-    j = days.join(per_day, "day", "inner")
-    agg = j.groupBy("campaign_id").agg(
+    days = c.select("campaign_id", "start_date", F.explode(F.sequence("start_date", "end_date")).alias("day"))
+
+    # One row per start and day: the day's totals, and its customers without a sale between the start and that day.
+    starts = days.select("day", "start_date").distinct()
+    both = sums.withColumn("start_date", F.lit(None).cast("date")).unionByName(
+        starts.withColumn("since", F.col("start_date")), allowMissingColumns=True)
+    whole = Window.partitionBy("day")
+    upto = whole.orderBy("since").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = both.select("day", "start_date", F.sum("rev").over(whole).alias("rev"), F.sum("n").over(whole).alias("n"),
+                         F.sum("new").over(upto).alias("new")).where(F.col("start_date").isNotNull() & F.col("n").isNotNull())
+    agg = days.join(totals, ["start_date", "day"]).groupBy("campaign_id").agg(
         F.sum("rev").cast(MONEY).alias("revenue"), F.sum("n").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"))
+        F.coalesce(F.sum("new"), F.lit(0)).alias("customers"))
     out = c.select("campaign_id", "campaign_name", "channel", "start_date", "end_date", "budget").join(agg, "campaign_id")
     span = F.datediff("end_date", "start_date")
     rev = F.col("revenue").cast("double")
