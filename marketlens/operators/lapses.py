@@ -70,10 +70,11 @@ HABITS = ["pause", "days_30", "days_90", "days_180", "days_365", "known_days"]
 def _customer_states(purchases: DataFrame, moments: dict[tuple[dt.date, int], dt.date], window: int) -> DataFrame:
     """What was known of every active customer at each moment, and whether they then lapsed.
 
-    A customer's sales are first reduced to days, so repeated rows change nothing and a busy customer stays small.
+    A customer's sales are first reduced to days, so repeated rows change nothing and a busy customer stays small. The days
+    then meet by customer, so a task holds the states of its own customers only, not of all.
     """
     sales = purchases.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
-    days = sales.groupBy("customer_id", F.to_date("transaction_date").alias("day")).agg(F.max("transaction_date").alias("last_sale"))
+    days = sales.groupBy("customer_id", F.to_date("transaction_date").alias("day")).agg(F.max("transaction_date").alias("last_sale")).repartition("customer_id")
     points = F.array(*[F.struct(F.lit(cutoff).alias("cutoff"), F.lit(steps).alias("steps_back"), F.lit(at).alias("at"))
                        for (cutoff, steps), at in moments.items()])
     seen = days.select("customer_id", "day", "last_sale", F.inline(F.filter(points, lambda p: F.date_diff("day", p["at"]) < window)))

@@ -75,3 +75,9 @@ def test_products_without_sales_have_a_forecast(spark):
     t = Tables(spark, data_dir("sf0.001"))
     rows = stock.product_stock_forecast(t.products, t.purchases.limit(0)).collect()
     assert len(rows) == t.products.count() and {tuple(r)[1:] for r in rows} == {(0, 0, 0.0, 0.0, 0.0)}
+
+
+def test_customer_states_meet_by_customer(spark):
+    sales = spark.createDataFrame([(1, "2023-12-01 10:00:00")], "customer_id long, t string").selectExpr("customer_id", "cast(t as timestamp_ntz) transaction_date")
+    states = lapses._customer_states(sales, {(lapses.QUARTERS[0], 0): lapses.QUARTERS[0]}, 90)
+    assert "hashpartitioning(cutoff" not in states._jdf.queryExecution().executedPlan().toString()
