@@ -31,3 +31,9 @@ def test_files_of_a_folder_keep_every_character(spark, tmp_path):
         (tmp_path / "in" / name).write_bytes(text.encode())
     out = ingest.document_folder_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert sorted((r.file_name, r.text, r.bytes) for r in out.collect()) == sorted((n, t, len(t.encode())) for n, t in texts.items())
+
+
+def test_csv_is_written_in_files_of_bounded_length(spark, tmp_path):
+    folder = files.write_csv(spark.range(10).coalesce(1), str(tmp_path / "ids"), rows_per_file=4)
+    assert len(list((tmp_path / "ids").glob("*.csv"))) == 3
+    assert sorted(r.id for r in files.read_csv(spark, folder, spark.range(1).schema).collect()) == list(range(10))
