@@ -41,6 +41,12 @@ def test_customers_who_bought_everything_count_in_full(spark, monkeypatch, large
     assert {tuple(r) for r in baskets.cross_sell_products(purchases).collect()} == expected
 
 
+def test_no_row_is_made_for_each_pair_in_a_basket(spark):
+    purchases = spark.range(900).selectExpr("id % 30 AS customer_id", "id DIV 30 AS product_id")
+    plan = baskets.cross_sell_products(purchases)._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroups" in plan and "Join Inner, (customer_id" not in plan
+
+
 def test_cohort_grid_by_hand(spark):
     day = dt.datetime
     people = spark.createDataFrame([(1, dt.date(2024, 1, 31)), (2, dt.date(2024, 1, 1)), (3, dt.date(2024, 3, 5)), (4, None), (5, dt.date(2025, 1, 1))],
