@@ -6,9 +6,10 @@ without losing or repeating output:
 * ``stream_document_chunks`` heads and chunks each new upload and appends the chunks to a
   file sink, whose commit log gives exactly-once output. It keeps no state.
 * ``stream_sales_refresh`` keeps daily revenue, orders and mean order current, however late a
-  sale arrives. Every micro-batch stores its rows by month of sale and works out anew only the days
-  it touched. Stored rows count once however often they are stored, so a repeated batch changes
-  nothing. Whenever ``MERGED`` stored batches are complete they are written as one, and so are as many of
+  sale arrives. Every micro-batch stores its rows by month of sale and adds those that are new to their
+  days. Copies of a sale are equal in their time of arrival too, so only what was stored for the same
+  times is looked at. A batch that is repeated after a stop works out the days it touches anew
+  from the stored rows, which count once however often they are stored. Whenever ``MERGED`` stored batches are complete they are written as one, and so are as many of
   those, so a month's sales stay in a few files however many batches there were.
 """
 
@@ -47,6 +48,14 @@ def daily_totals(sales: DataFrame) -> DataFrame:
         F.count("amount").alias("amounts"))
 
 
+def unseen_sales(sales: DataFrame, stored: DataFrame) -> DataFrame:
+    """The different rows of ``sales`` that are not in ``stored``, of which only those with the same times of arrival are read."""
+    at = F.col("received_at")
+    ends = sales.agg(F.min(at).cast("string"), F.max(at).cast("string")).first()
+    first, last = (F.lit(x).cast(sales.schema["received_at"].dataType) for x in ends)
+    return sales.distinct().subtract(stored.where(at.isNull() | at.between(first, last)).select(*sales.columns))
+
+
 def stored_batches(spark: SparkSession, sales_dir: str) -> list[tuple[int, int]]:
     """The complete stored stretches of batches, first and last, that together hold each batch once."""
     stretches = [tuple(map(int, name.split("-"))) for name, done in written_folders(spark, sales_dir, "batches=").items() if done]
@@ -57,8 +66,8 @@ def stored_batches(spark: SparkSession, sales_dir: str) -> list[tuple[int, int]]
     return chosen
 
 
-def _stored_sales(spark: SparkSession, sales_dir: str, since: int = 0) -> DataFrame:
-    names = [f"{first}-{last}" for first, last in stored_batches(spark, sales_dir) if first >= since]
+def _stored_sales(spark: SparkSession, sales_dir: str, stretches: list[tuple[int, int]]) -> DataFrame:
+    names = [f"{first}-{last}" for first, last in stretches]
     return spark.read.schema(STORED).parquet(sales_dir).where(F.col("batches").isin(names)).drop("batches")
 
 
@@ -85,17 +94,25 @@ def stream_sales_refresh(spark: SparkSession, source_dir: str, table_dir: str, c
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         sales = batch.where(F.col("transaction_date").isNotNull()).withColumn("sale_month", F.to_date(F.date_trunc("month", "transaction_date")))
-        store(sales, batch_id, batch_id)
         day = F.to_date("transaction_date").alias("sale_date")
-        touched = F.broadcast(sales.select("sale_month", day).distinct())  # one row per day
-        known = _stored_sales(session, sales_dir).select("*", day)
-        totals = daily_totals(known.join(touched, ["sale_month", "sale_date"], "left_semi"))
-        days = read_latest(session, table_dir, "days", DAYS).join(touched, "sale_date", "left_anti").unionByName(totals)
+        before = stored_batches(session, sales_dir)
+        days = read_latest(session, table_dir, "days", DAYS)
+        if any(first <= batch_id <= last for first, last in before):  # its sales may be in the table already
+            touched = F.broadcast(sales.select("sale_month", day).distinct())  # one row per day
+            known = _stored_sales(session, sales_dir, before).select("*", day)
+            totals = daily_totals(known.join(touched, ["sale_month", "sale_date"], "left_semi"))
+            days = days.join(touched, "sale_date", "left_anti").unionByName(totals)
+        else:
+            store(sales, batch_id, batch_id)
+            totals = daily_totals(unseen_sales(sales, _stored_sales(session, sales_dir, before)).select("*", day))
+            days = days.unionByName(totals).groupBy("sale_date").agg(
+                F.sum("revenue").cast("decimal(18,2)").alias("revenue"), F.sum("orders").alias("orders"), F.sum("amounts").alias("amounts"))
         write_next(days.coalesce(1), table_dir, "days", snapshots)
         width = MERGED
         while (batch_id + 1) % width == 0:
             first = batch_id + 1 - width
-            store(_stored_sales(session, sales_dir, first).distinct(), first, batch_id)
+            recent = [s for s in stored_batches(session, sales_dir) if s[0] >= first]
+            store(_stored_sales(session, sales_dir, recent).distinct(), first, batch_id)
             width *= MERGED
 
     writer = purchases.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint_dir)
