stream_sales_refresh: read a batch twice and skip stored sales of other days

Symptom: each batch of sales was read three times, and every batch also read all sales stored before it, so the work grew with the square of the number of batches.
Evidence: 3,593,005 rows read, 29 exchanges, 1161 task seconds and 866 JVM CPU seconds per GB on the small tables. Parquet applied no filter on received_at, as it has no time zone.
Fix: the first and last time of arrival are observed while the batch is stored, and the day of arrival is stored as a date, by which Parquet files are skipped. Sales stored earlier without that date are still looked at.
Effect: at 1 GB of input CPU 1250 -> 1208 s, shuffle 5.59 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 15.37 -> 8.85 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7391 -> 6209 s, shuffle 53.38 -> 53.82 GB, spill 0.00 -> 0.00 GB, read 266.84 -> 63.18 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1289 -> 1138 s, shuffle 5.54 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 15.15 -> 8.74 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -8,14 +8,18 @@ without losing or repeating output:
 * ``stream_sales_refresh`` keeps daily revenue, orders and mean order current, however late a
   sale arrives. Every micro-batch stores its rows by month of sale and adds those that are new to their
   days. Copies of a sale are equal in their time of arrival too, so only what was stored for the same
-  times is looked at. A batch that is repeated after a stop works out the days it touches anew
-  from the stored rows, which count once however often they are stored. Whenever ``MERGED`` stored batches are complete they are written as one, and so are as many of
-  those, so a month's sales stay in a few files however many batches there were.
+  times is looked at. Parquet files are not skipped by a time without a zone, so the day of arrival is
+  stored beside it. A batch that is repeated after a stop works out the days it touches anew
+  from the stored rows, which count once however often they are stored. Whenever ``MERGED`` stored
+  batches are complete they are written as one, and so are as many of those, so a month's sales stay in
+  a few files however many batches there were.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +29,8 @@ from marketlens.operators.text import document_chunks
 from marketlens.sources.tables import SCHEMAS
 from marketlens.streaming.snapshots import read_latest, remove_folder, write_next, written_folders
 
-STORED = T.StructType([*SCHEMAS["purchases"].fields, T.StructField("batches", T.StringType()), T.StructField("sale_month", T.DateType())])
+STORED = T.StructType([*SCHEMAS["purchases"].fields, T.StructField("received_on", T.DateType()), T.StructField("batches", T.StringType()),
+                       T.StructField("sale_month", T.DateType())])
 DAYS = "sale_date date, revenue decimal(18,2), orders bigint, amounts bigint"
 MERGED = 8
 
@@ -48,11 +53,18 @@ def daily_totals(sales: DataFrame) -> DataFrame:
         F.count("amount").alias("amounts"))
 
 
-def unseen_sales(sales: DataFrame, stored: DataFrame) -> DataFrame:
-    """The different rows of ``sales`` that are not in ``stored``, of which only those with the same times of arrival are read."""
+def arrival_ends() -> list[Column]:
+    """The first and last time of arrival, as text."""
+    return [F.min("received_at").cast("string").alias("first"), F.max("received_at").cast("string").alias("last")]
+
+
+def unseen_sales(sales: DataFrame, stored: DataFrame, ends: Sequence[str | None] | None = None) -> DataFrame:
+    """The different rows of ``sales`` that are not in ``stored``, of which only those with the same times of arrival are read.
+
+    ``ends`` are the ``arrival_ends`` of ``sales``; they take a pass over the sales when not given.
+    """
     at = F.col("received_at")
-    ends = sales.agg(F.min(at).cast("string"), F.max(at).cast("string")).first()
-    first, last = (F.lit(x).cast(sales.schema["received_at"].dataType) for x in ends)
+    first, last = (F.lit(x).cast(sales.schema["received_at"].dataType) for x in ends or sales.agg(*arrival_ends()).first())
     return sales.distinct().subtract(stored.where(at.isNull() | at.between(first, last)).select(*sales.columns))
 
 
@@ -66,9 +78,14 @@ def stored_batches(spark: SparkSession, sales_dir: str) -> list[tuple[int, int]]
     return chosen
 
 
-def _stored_sales(spark: SparkSession, sales_dir: str, stretches: list[tuple[int, int]]) -> DataFrame:
+def stored_sales(spark: SparkSession, sales_dir: str, stretches: list[tuple[int, int]], ends: Sequence[str | None] | None = None) -> DataFrame:
+    """The sales of these stretches of batches; with ``ends``, only those whose day of arrival lies between them or is not known."""
     names = [f"{first}-{last}" for first, last in stretches]
-    return spark.read.schema(STORED).parquet(sales_dir).where(F.col("batches").isin(names)).drop("batches")
+    stored = spark.read.schema(STORED).parquet(sales_dir).where(F.col("batches").isin(names))
+    if ends:
+        on = F.col("received_on")
+        stored = stored.where(on.isNull() | on.between(*[F.lit(x).cast("date") for x in ends]))
+    return stored.drop("batches", "received_on")
 
 
 def stream_sales_refresh(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -84,7 +101,7 @@ def stream_sales_refresh(spark: SparkSession, source_dir: str, table_dir: str, c
     snapshots: list[str] = []
 
     def store(sales: DataFrame, first: int, last: int) -> None:
-        (sales.hint("rebalance", "sale_month").write.mode("append").partitionBy("sale_month")
+        (sales.withColumn("received_on", F.to_date("received_at")).hint("rebalance", "sale_month").write.mode("append").partitionBy("sale_month")
          .parquet(f"{sales_dir}/batches={first}-{last}"))
         for old in [s for s in stored if first <= s[0] and s[1] <= last and s != (first, last)]:
             remove_folder(sales.sparkSession, f"{sales_dir}/batches={old[0]}-{old[1]}")
@@ -99,12 +116,14 @@ def stream_sales_refresh(spark: SparkSession, source_dir: str, table_dir: str, c
         days = read_latest(session, table_dir, "days", DAYS)
         if any(first <= batch_id <= last for first, last in before):  # its sales may be in the table already
             touched = F.broadcast(sales.select("sale_month", day).distinct())  # one row per day
-            known = _stored_sales(session, sales_dir, before).select("*", day)
+            known = stored_sales(session, sales_dir, before).select("*", day)
             totals = daily_totals(known.join(touched, ["sale_month", "sale_date"], "left_semi"))
             days = days.join(touched, "sale_date", "left_anti").unionByName(totals)
         else:
-            store(sales, batch_id, batch_id)
-            totals = daily_totals(unseen_sales(sales, _stored_sales(session, sales_dir, before)).select("*", day))
+            arrived = Observation()
+            store(sales.observe(arrived, *arrival_ends()), batch_id, batch_id)
+            ends = arrived.get["first"], arrived.get["last"]
+            totals = daily_totals(unseen_sales(sales, stored_sales(session, sales_dir, before, ends), ends).select("*", day))
             days = days.unionByName(totals).groupBy("sale_date").agg(
                 F.sum("revenue").cast("decimal(18,2)").alias("revenue"), F.sum("orders").alias("orders"), F.sum("amounts").alias("amounts"))
         write_next(days.coalesce(1), table_dir, "days", snapshots)
@@ -112,7 +131,7 @@ def stream_sales_refresh(spark: SparkSession, source_dir: str, table_dir: str, c
         while (batch_id + 1) % width == 0:
             first = batch_id + 1 - width
             recent = [s for s in stored_batches(session, sales_dir) if s[0] >= first]
-            store(_stored_sales(session, sales_dir, recent).distinct(), first, batch_id)
+            store(stored_sales(session, sales_dir, recent).distinct(), first, batch_id)
             width *= MERGED
 
     writer = purchases.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint_dir)
